@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from harvestcast.session import ship_package
+from harvestcast.session import ship_package, task_slots
 
 P_ORDER = 5
 MIN_OBS = 11
@@ -266,6 +266,7 @@ def fit_observed(priced: DataFrame, keys: list[str] | None = None, p: int = P_OR
     key_types = ", ".join(f"{k} {dict(stats.dtypes)[k]}" for k in keys)
     schema = f"{key_types}, status string, " + ", ".join(f"phi{i} double" for i in range(1, p + 1))
     ship_package(stats.sparkSession)
+    solve_in = solve_in.repartition(task_slots(stats.sparkSession), *keys)
     solved = solve_in.mapInPandas(lambda it: _solve_observed_batches(it, keys, p), schema)
     phis = [F.when(F.col("status") == "ok", F.col(f"phi{i}")).alias(f"phi{i}") for i in range(1, p + 1)]
     return stats.select(*keys, "n_obs", "last_date", "last_price", "tail").join(solved, keys).select(
@@ -407,6 +408,8 @@ def fit_calendar_levels(y: np.ndarray, p: int = P_ORDER, max_iter: int = 60) ->
         accepted = False
         for _ in range(30):
             step = -np.linalg.solve(jtj + lam * (np.diag(np.diag(jtj)) + 1e-12 * np.eye(p)), g)
+            if np.max(np.abs(step)) < 1e-8:
+                break
             cand = phi + step
             if is_stationary(cand):
                 r_c, jac_c = batch(cand)
@@ -491,6 +494,7 @@ def fit_calendar(grid: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """
     g = grid.select("feed_id", "date", "price")
     ship_package(g.sparkSession)
+    g = g.repartition(task_slots(g.sparkSession), "feed_id")
     return g.groupBy("feed_id").applyInPandas(
         lambda pdf: _fit_calendar_group(pdf, horizon), CALENDAR_FIT_SCHEMA
     )

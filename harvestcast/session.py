@@ -38,3 +38,14 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(path, os.path.relpath(path, os.path.dirname(pkg_dir)))
     sc.addPyFile(target)
     _SHIPPED.add(key)
+
+
+def task_slots(spark: SparkSession) -> int:
+    """Partitions for a Python-heavy grouped step: two per task slot.
+
+    Adaptive execution would coalesce a small input (model summaries, a
+    few thousand series) into a single partition, leaving one Python worker
+    to fit every series; an explicit count keeps the fits spread out.
+    """
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return 2 * max(spark.sparkContext.defaultParallelism, configured)
