@@ -91,15 +91,17 @@ def table_format(spark: SparkSession, table: str) -> str:
 def table_files(spark: SparkSession, table: str) -> DataFrame:
     """One row per data file the table reads now: ``file_path``, ``file_size``.
 
-    Taken from the file metadata of a scan that reads no data columns, so
-    hidden and metadata files are never counted.
+    A listing of the table's files (the same file index a scan uses, so
+    hidden and metadata files are skipped) read as binary-file metadata; the
+    file contents are never read.
     """
-    return (
-        spark.table(table)
-        .select(F.col("_metadata.file_path").alias("file_path"),
-                F.col("_metadata.file_size").alias("file_size"))
-        .distinct()
-    )
+    spark.catalog.refreshTable(table)
+    paths = spark.table(table).inputFiles()
+    schema = "file_path string, file_size bigint"
+    if not paths:
+        return spark.createDataFrame([], schema)
+    listing = spark.read.format("binaryFile").load(paths)
+    return listing.select(F.col("path").alias("file_path"), F.col("length").alias("file_size"))
 
 
 def table_detail(spark: SparkSession, table: str) -> DataFrame:
