@@ -128,3 +128,41 @@ def header_names_ok(header: str | Column) -> Column:
         & (F.lower(trim_spaces(F.get(parts, 1))) == "value"),
         F.lit(False),
     )
+
+
+TIME_KEY_FORMATS = ("yyyy-MM-dd", "yyyy/MM/dd", "dd/MM/yyyy", "yyyy-M-d", "yyyy-MM-dd HH:mm:ss")
+"""Formats tried, in order, when a time key is parsed without a fixed pattern."""
+
+
+def parse_time_key(c: str | Column, formats: tuple[str, ...] = TIME_KEY_FORMATS,
+                   strict: bool = False) -> Column:
+    """Parse a date text trying several formats; the first that reads wins.
+
+    Spaces around the text are ignored.  Unreadable text gives null, or,
+    with ``strict``, fails the query naming the text.
+    """
+    t = trim_spaces(c)
+    parsed = F.coalesce(*[F.try_to_timestamp(t, F.lit(fmt)) for fmt in formats])
+    if strict:
+        parsed = F.when(
+            t.isNull() | parsed.isNotNull(), parsed
+        ).otherwise(F.raise_error(F.concat(F.lit("unreadable time key: "), t)).cast("timestamp"))
+    return parsed.cast("date")
+
+
+def parse_date_strict(c: str | Column) -> Column:
+    """Like :func:`parse_date_text` but fails the query on unreadable non-null text."""
+    c = _col(c)
+    d = parse_date_text(c)
+    return F.when(c.isNull() | d.isNotNull(), d).otherwise(
+        F.raise_error(F.concat(F.lit("unreadable date: "), c)).cast("date")
+    )
+
+
+def parse_value_strict(c: str | Column) -> Column:
+    """Like :func:`parse_value_text` but fails the query on unreadable non-null text."""
+    c = _col(c)
+    v = parse_value_text(c)
+    return F.when(c.isNull() | v.isNotNull(), v).otherwise(
+        F.raise_error(F.concat(F.lit("unreadable number: "), c)).cast("double")
+    )

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from harvestcast.session import ship_package, task_slots
+from harvestcast.sources.tables import materialize
 
 P_ORDER = 5
 MIN_OBS = 11
@@ -219,9 +220,10 @@ def observed_statistics(priced: DataFrame, keys: list[str], p: int = P_ORDER) ->
 
 
 def _solve_observed_batches(batches, keys: list[str], p: int):
-    names = [f"s{a}_{b}" for a in range(p + 1) for b in range(a, p + 1)]
     for pdf in batches:
         out = {k: pdf[k].to_numpy() for k in keys}
+        for c in ("n_obs", "last_date", "last_price", "tail"):
+            out[c] = pdf[c].to_numpy()
         n = len(pdf)
         status = np.empty(n, dtype=object)
         phis = np.full((n, p), np.nan)
@@ -261,15 +263,17 @@ def fit_observed(priced: DataFrame, keys: list[str] | None = None, p: int = P_OR
     """
     keys = keys or ["feed_id"]
     stats = observed_statistics(priced, keys, p)
-    solve_in = stats.select(*keys, "n_obs", "d_min", "d_max", "head",
-                            *[c for c in stats.columns if c.startswith("s")])
-    key_types = ", ".join(f"{k} {dict(stats.dtypes)[k]}" for k in keys)
-    schema = f"{key_types}, status string, " + ", ".join(f"phi{i} double" for i in range(1, p + 1))
+    types = dict(stats.dtypes)
+    key_types = ", ".join(f"{k} {types[k]}" for k in keys)
+    schema = (
+        f"{key_types}, n_obs bigint, last_date date, last_price double, tail array<double>, status string, "
+        + ", ".join(f"phi{i} double" for i in range(1, p + 1))
+    )
     ship_package(stats.sparkSession)
-    solve_in = solve_in.repartition(task_slots(stats.sparkSession), *keys)
+    solve_in = stats.repartition(task_slots(stats.sparkSession), *keys)
     solved = solve_in.mapInPandas(lambda it: _solve_observed_batches(it, keys, p), schema)
     phis = [F.when(F.col("status") == "ok", F.col(f"phi{i}")).alias(f"phi{i}") for i in range(1, p + 1)]
-    return stats.select(*keys, "n_obs", "last_date", "last_price", "tail").join(solved, keys).select(
+    model = solved.select(
         *keys,
         F.col("n_obs").cast("bigint"),
         "status",
@@ -278,6 +282,7 @@ def fit_observed(priced: DataFrame, keys: list[str] | None = None, p: int = P_OR
         "last_price",
         F.when(F.col("n_obs") > p, F.col("tail")).alias("last_diffs"),
     )
+    return materialize(model, "arima-observed")
 
 
 def forecast_observed(models: DataFrame, keys: list[str] | None = None, horizon: int = HORIZON,
@@ -408,7 +413,7 @@ def fit_calendar_levels(y: np.ndarray, p: int = P_ORDER, max_iter: int = 60) ->
         accepted = False
         for _ in range(30):
             step = -np.linalg.solve(jtj + lam * (np.diag(np.diag(jtj)) + 1e-12 * np.eye(p)), g)
-            if np.max(np.abs(step)) < 1e-8:
+            if np.max(np.abs(step)) < 1e-8 or -(g @ step) < 1e-9 * ss:
                 break
             cand = phi + step
             if is_stationary(cand):
@@ -448,65 +453,219 @@ def _calendar_start(y: np.ndarray, p: int) -> np.ndarray:
 CALENDAR_FIT_SCHEMA = (
     "feed_id bigint, n_obs bigint, n_days bigint, status string, phi1 double, phi2 double, "
     "phi3 double, phi4 double, phi5 double, last_date date, last_price double, "
-    "forecast array<double>"
+    "grid_end date, forecast array<double>"
 )
+FEEDS_PER_GROUP = 16
+
 
+def kalman_lockstep(phis: np.ndarray, y: np.ndarray, horizon: int = 0, ends: np.ndarray | None = None):
+    """Filter many level series at once, one parameter vector per row.
 
-def _fit_calendar_group(pdf: pd.DataFrame, horizon: int) -> pd.DataFrame:
-    pdf = pdf.sort_values("date")
-    y = pdf["price"].to_numpy(dtype=float)
+    ``y`` is (B, T): each row starts at its first observed day, NaN marks a
+    missing day (and padding after the row's end).  Returns innovations and
+    their variances as (B, T) arrays (NaN where nothing was observed) and
+    level forecasts for ``horizon`` days after each row's last day, column
+    ``ends[row]`` (default: the last column).
+    """
+    b, p = phis.shape
+    n_t = y.shape[1]
     obs = ~np.isnan(y)
-    n_obs = int(obs.sum())
-    last_idx = np.nonzero(obs)[0][-1] if n_obs else None
-    row = {
-        "feed_id": int(pdf["feed_id"].iat[0]),
-        "n_obs": n_obs,
-        "n_days": len(pdf),
-        "status": "ok",
-        "last_date": pdf["date"].iat[last_idx] if n_obs else None,
-        "last_price": float(y[last_idx]) if n_obs else None,
-        "forecast": None,
-    }
-    phi = np.full(P_ORDER, np.nan)
-    if n_obs < MIN_OBS:
-        row["status"] = "too_few"
-    elif np.nanmin(y) == np.nanmax(y):
-        row["status"] = "singular"
-    else:
-        phi = fit_calendar_levels(y)
-        if not np.all(np.isfinite(phi)):
+    tr = _transition(phis)
+    trt = np.transpose(tr, (0, 2, 1))
+    a = np.zeros((b, p + 1))
+    a[:, 0] = y[:, 0]
+    cov = np.zeros((b, p + 1, p + 1))
+    cov[:, 1:, 1:] = stationary_cov(phis)
+    v_out = np.full((b, n_t), np.nan)
+    f_out = np.full((b, n_t), np.nan)
+    y0 = np.nan_to_num(y)
+    ends = np.full(b, n_t - 1) if ends is None else np.asarray(ends)
+    saved = a.copy()
+    for t in range(1, n_t):
+        a = np.matmul(tr, a[:, :, None])[:, :, 0]
+        cov = np.matmul(np.matmul(tr, cov), trt)
+        cov[:, :2, :2] += 1.0
+        m = obs[:, t]
+        if m.any():
+            f = np.maximum(cov[:, 0, 0], 1e-12)
+            v = np.where(m, y0[:, t] - a[:, 0], 0.0)
+            k = cov[:, :, 0] / f[:, None]
+            a = a + k * v[:, None]
+            cov = cov - (m[:, None, None] * k[:, :, None]) * cov[:, 0, :][:, None, :]
+            v_out[m, t] = v[m]
+            f_out[m, t] = f[m]
+        hit = ends == t
+        if hit.any():
+            saved[hit] = a[hit]
+    out = np.zeros((b, horizon))
+    for h in range(horizon):
+        saved = np.matmul(tr, saved[:, :, None])[:, :, 0]
+        out[:, h] = saved[:, 0]
+    return v_out, f_out, out
+
+
+def _scaled(v: np.ndarray, f: np.ndarray) -> np.ndarray:
+    """Scaled innovations per row (NaN where unobserved)."""
+    logf = np.log(f)
+    gm = np.exp(0.5 * np.nanmean(logf, axis=1, keepdims=True))
+    return v / np.sqrt(f) * gm
+
+
+def fit_calendar_many(ys: list[np.ndarray], p: int = P_ORDER, max_iter: int = 80) -> np.ndarray:
+    """Maximum-likelihood φ for several daily level series, filtered in lockstep.
+
+    Each series starts at its first observed day.  Levenberg–Marquardt runs
+    per series on its scaled innovations; every iteration filters all active
+    series' trial points and their p finite-difference neighbours in one
+    batched pass.
+    """
+    n = len(ys)
+    n_t = max(len(y) for y in ys)
+    y_mat = np.full((n, n_t), np.nan)
+    for i, y in enumerate(ys):
+        y_mat[i, : len(y)] = y
+    h = 1e-6
+    eye = np.eye(p) * h
+    phi = np.array([_calendar_start(y, p) for y in ys])
+    lam = np.full(n, 1e-3)
+    ss = np.full(n, np.inf)
+    r_cur: list = [None] * n
+    jac: list = [None] * n
+    active = np.ones(n, dtype=bool)
+
+    def evaluate(rows: np.ndarray, centers: np.ndarray):
+        pts = np.concatenate([centers[:, None, :], centers[:, None, :] + eye[None, :, :]], axis=1)
+        yy = np.repeat(y_mat[rows], p + 1, axis=0)
+        v, f, _ = kalman_lockstep(pts.reshape(-1, p), yy)
+        r = _scaled(v, f).reshape(len(rows), p + 1, n_t)
+        res = []
+        for j, row in enumerate(rows):
+            m = ~np.isnan(r[j, 0])
+            base = r[j, 0, m]
+            res.append((base, (r[j, 1:, m] - base[:, None]) / h if m.any() else None))
+        return res
+
+    first = evaluate(np.arange(n), phi)
+    for i, (base, jj) in enumerate(first):
+        r_cur[i], jac[i] = base, jj
+        ss[i] = base @ base
+    for _ in range(max_iter):
+        rows, cands = [], []
+        for i in np.nonzero(active)[0]:
+            jtj = jac[i].T @ jac[i]
+            g = jac[i].T @ r_cur[i]
+            for _try in range(30):
+                step = -np.linalg.solve(jtj + lam[i] * (np.diag(np.diag(jtj)) + 1e-12 * np.eye(p)), g)
+                if np.max(np.abs(step)) < 1e-8 or -(g @ step) < 1e-9 * ss[i]:
+                    active[i] = False
+                    break
+                if is_stationary(phi[i] + step):
+                    rows.append(i)
+                    cands.append(phi[i] + step)
+                    break
+                lam[i] *= 4.0
+            else:
+                active[i] = False
+        if not rows:
+            break
+        rows_arr = np.array(rows)
+        results = evaluate(rows_arr, np.array(cands))
+        for i, cand, (base, jj) in zip(rows, cands, results):
+            ss_c = base @ base
+            if np.isfinite(ss_c) and ss_c < ss[i]:
+                small = np.max(np.abs(cand - phi[i])) < 1e-7 or (ss[i] - ss_c) < 1e-12 * ss[i]
+                phi[i], r_cur[i], jac[i], ss[i] = cand, base, jj, ss_c
+                lam[i] = max(lam[i] / 3.0, 1e-9)
+                if small:
+                    active[i] = False
+            else:
+                lam[i] *= 4.0
+                if lam[i] > 1e12:
+                    active[i] = False
+        if not active.any():
+            break
+    return phi
+
+
+def _fit_calendar_bucket(pdf: pd.DataFrame, horizon: int) -> pd.DataFrame:
+    rows, fit_idx, fit_y = [], [], []
+    for feed, g in pdf.groupby("feed_id", sort=True):
+        g = g.sort_values("date")
+        y = g["price"].to_numpy(dtype=float)
+        obs = ~np.isnan(y)
+        n_obs = int(obs.sum())
+        row = {
+            "feed_id": int(feed), "n_obs": n_obs, "n_days": len(g), "status": "ok",
+            "last_date": None, "last_price": None, "grid_end": g["date"].iat[-1], "forecast": None,
+        }
+        if n_obs:
+            last = np.nonzero(obs)[0][-1]
+            row["last_date"] = g["date"].iat[last]
+            row["last_price"] = float(y[last])
+        if n_obs < MIN_OBS:
+            row["status"] = "too_few"
+        elif np.nanmin(y) == np.nanmax(y):
             row["status"] = "singular"
-            phi = np.full(P_ORDER, np.nan)
-        elif horizon:
-            _, _, fc = kalman_innovations(phi[None, :], y, horizon)
-            row["forecast"] = fc[0].tolist()
-    for i in range(P_ORDER):
-        row[f"phi{i + 1}"] = float(phi[i]) if row["status"] == "ok" else None
-    return pd.DataFrame([row])
+        else:
+            fit_idx.append(len(rows))
+            fit_y.append(y[np.argmax(obs):])
+        rows.append(row)
+    if fit_y:
+        phis = fit_calendar_many(fit_y)
+        fc = None
+        if horizon:
+            n_t = max(len(y) for y in fit_y)
+            y_mat = np.full((len(fit_y), n_t), np.nan)
+            for j, y in enumerate(fit_y):
+                y_mat[j, : len(y)] = y
+            ok = np.all(np.isfinite(phis), axis=1)
+            safe = np.where(ok[:, None], phis, 0.0)
+            _, _, fc = kalman_lockstep(safe, y_mat, horizon, np.array([len(y) - 1 for y in fit_y]))
+        for j, i in enumerate(fit_idx):
+            if np.all(np.isfinite(phis[j])):
+                for k in range(P_ORDER):
+                    rows[i][f"phi{k + 1}"] = float(phis[j][k])
+                if fc is not None:
+                    rows[i]["forecast"] = fc[j].tolist()
+            else:
+                rows[i]["status"] = "singular"
+    for row in rows:
+        for k in range(P_ORDER):
+            if row["status"] != "ok":
+                row[f"phi{k + 1}"] = None
+            row.setdefault(f"phi{k + 1}", None)
+    return pd.DataFrame(rows)
 
 
 def fit_calendar(grid: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """ARIMA(5,1,0) per feed on its daily grid, missing days integrated out.
 
     ``grid`` has feed_id, date and a nullable price with one row per day.
-    Returns the model row per feed with the ``horizon``-day level forecast
-    from the end of the grid as an array (null unless 'ok').
+    Feeds are hashed into groups, at most about ``FEEDS_PER_GROUP`` feeds
+    each and at least one group per task slot, and each group's feeds are
+    filtered in lockstep.  Returns the model row per feed with the
+    ``horizon``-day level forecast from the end of the grid as an array
+    (null unless 'ok').
     """
+    spark = grid.sparkSession
     g = grid.select("feed_id", "date", "price")
-    ship_package(g.sparkSession)
-    g = g.repartition(task_slots(g.sparkSession), "feed_id")
-    return g.groupBy("feed_id").applyInPandas(
-        lambda pdf: _fit_calendar_group(pdf, horizon), CALENDAR_FIT_SCHEMA
+    n_feeds = g.select("feed_id").distinct().count()
+    n_groups = max(1, min(n_feeds, max(task_slots(spark) // 2, -(-n_feeds // FEEDS_PER_GROUP))))
+    ship_package(spark)
+    g = g.withColumn("group", F.pmod(F.xxhash64("feed_id"), F.lit(n_groups)))
+    g = g.repartition(max(task_slots(spark), 1), "group")
+    fits = g.groupBy("group").applyInPandas(
+        lambda pdf: _fit_calendar_bucket(pdf.drop(columns=["group"]), horizon), CALENDAR_FIT_SCHEMA
     )
+    return materialize(fits, "arima-calendar")
 
 
-def calendar_forecasts(fits: DataFrame, grid: DataFrame) -> DataFrame:
+def calendar_forecasts(fits: DataFrame) -> DataFrame:
     """Rows (feed_id, step, date, forecast) for 'ok' calendar fits.
 
     date = the feed's last grid day + step days.
     """
-    ends = grid.groupBy("feed_id").agg(F.max("date").alias("grid_end"))
-    ok = fits.where(F.col("status") == "ok").join(ends, "feed_id")
+    ok = fits.where(F.col("status") == "ok")
     return ok.select("feed_id", "grid_end", F.posexplode("forecast").alias("pos", "forecast")).select(
         "feed_id",
         (F.col("pos") + 1).cast("int").alias("step"),

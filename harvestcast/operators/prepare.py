@@ -35,6 +35,26 @@ def prepare_train_test(series: DataFrame) -> DataFrame:
     )
 
 
+def train_test_split(indexed: DataFrame, method: str = "hash", test_share: float = 0.2,
+                     seed: int = 1234) -> DataFrame:
+    """Add ``split`` to indexed rows.
+
+    ``hash`` (default) keeps about 20% of days as test by the (feed, date)
+    hash and never depends on partitioning; ``time`` makes each feed's
+    latest ``test_share`` the test set; ``random`` uses ``randomSplit``
+    semantics (seeded, but dependent on partitioning).
+    """
+    if method == "hash":
+        return hash_split(indexed)
+    if method == "time":
+        return time_holdout_split(indexed, test_share)
+    if method == "random":
+        return indexed.withColumn(
+            "split", F.when(F.rand(seed) < test_share, F.lit("test")).otherwise(F.lit("train"))
+        )
+    raise ValueError(f"unknown split method {method!r}")
+
+
 def time_holdout_split(indexed: DataFrame, test_share: float = 0.2) -> DataFrame:
     """Split by time: rows with idx > floor((1 - test_share)·n) are test rows."""
     w = Window.partitionBy("feed_id")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from harvestcast.functions.parsing import clean_label, split_label
+from harvestcast.functions.parsing import clean_label, load_stamp, split_label
 from harvestcast.operators import arima, evaluate, forest, landing, linear, prepare, series, svr
 from harvestcast.sources import tables
 
@@ -112,7 +112,7 @@ def loaded_lines(lines: DataFrame, run_time) -> DataFrame:
     Each file's header names, trimmed of spaces and a byte-order mark, name
     the two fields; the field named value (any case) becomes ``price``.
     """
-    stamp = F.lit(run_time).cast("timestamp") - F.make_dt_interval(hours=F.lit(3))
+    stamp = load_stamp(F.lit(run_time).cast("timestamp"))
     return tables.trim_column_names(lines.select("feed_id", "file_id", "line_no", "date", "value")).select(
         "feed_id", "file_id", "line_no", "date", F.col("value").alias("price"), stamp.alias("date_load_hour")
     )
@@ -498,12 +498,11 @@ def _grid(spark: SparkSession, base: str) -> DataFrame:
 
 
 def arima_fit_calendar(spark: SparkSession, base: str) -> DataFrame:
-    return arima.fit_calendar(_grid(spark, base), horizon=0).drop("forecast")
+    return arima.fit_calendar(_grid(spark, base), horizon=0).drop("forecast", "grid_end")
 
 
 def arima_calendar_forecast(spark: SparkSession, base: str) -> DataFrame:
-    grid = _grid(spark, base)
-    return arima.calendar_forecasts(arima.fit_calendar(grid), grid)
+    return arima.calendar_forecasts(arima.fit_calendar(_grid(spark, base)))
 
 
 def forecast_score_calendar_holdout(spark: SparkSession, base: str) -> DataFrame:
@@ -517,8 +516,7 @@ def forecast_score_calendar_holdout(spark: SparkSession, base: str) -> DataFrame
     held = g.where((F.col("back") <= HOLDOUT) & F.col("price").isNotNull()).select(
         "feed_id", "date", F.col("price").alias("actual")
     )
-    fits = arima.fit_calendar(fit_part)
-    fc = arima.calendar_forecasts(fits, fit_part)
+    fc = arima.calendar_forecasts(arima.fit_calendar(fit_part))
     pairs = held.join(fc, ["feed_id", "date"])
     m = evaluate.error_metrics(pairs, ["feed_id"], actual="actual", prediction="forecast")
     return evaluate.with_labels(m, eval_set="calendar_holdout").select(

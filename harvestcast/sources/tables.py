@@ -61,6 +61,19 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return os.path.join(work_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
 
 
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder in the work folder and read it back.
+
+    Used for model tables and other results read more than once: later
+    steps read the stored rows instead of recomputing the fit, and the
+    lineage is cut, so a lost executor never forces a refit.
+    """
+    spark = df.sparkSession
+    path = fresh_path(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def create_namespace(spark: SparkSession, database: str, location: str) -> None:
     """Create a catalog database at an absolute location unless it exists."""
     if not (location.startswith("/") or "://" in location or location.startswith("file:")):

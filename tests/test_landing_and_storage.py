@@ -145,3 +145,29 @@ def test_price_quartiles_rank_bounds(spark, data_dir):
         bad = g.where((F.col("below") > level * F.col("n") + 0.01 * F.col("n"))
                       | (F.col("at_or_below") < level * F.col("n") - 0.01 * F.col("n")))
         assert bad.count() == 0
+
+
+def test_strict_parsing_fails_on_bad_text(spark):
+    df = spark.createDataFrame([("2024-01-05", "4.5"), ("2024-02-30", "abc")], "d string, v string")
+    assert df.limit(1).select(parsing.parse_date_strict("d"), parsing.parse_value_strict("v")).first()[1] == 4.5
+    with pytest.raises(Exception):
+        df.select(parsing.parse_date_strict("d")).collect()
+    with pytest.raises(Exception):
+        df.select(parsing.parse_value_strict("v")).collect()
+
+
+def test_time_key_formats(spark):
+    df = spark.createDataFrame([(" 2024-01-05",), ("2024/01/06",), ("07/01/2024",), ("2024-1-8",), ("junk",)], "t string")
+    got = [r[0] for r in df.select(parsing.parse_time_key("t").cast("string")).collect()]
+    assert got == ["2024-01-05", "2024-01-06", "2024-01-07", "2024-01-08", None]
+
+
+def test_split_methods(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.001")
+    indexed = prepare.index_series(series.clean_history(tables.read_table(spark, base, "price_history")))
+    for method in ("hash", "time", "random"):
+        out = prepare.train_test_split(indexed, method)
+        shares = out.groupBy().agg(F.avg((F.col("split") == "test").cast("double"))).first()[0]
+        assert 0.1 < shares < 0.3
+    with pytest.raises(ValueError):
+        prepare.train_test_split(indexed, "other")
