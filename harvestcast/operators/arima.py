@@ -37,8 +37,6 @@ P_ORDER = 5
 MIN_OBS = 11
 HORIZON = 30
 
-_PHI = [f"phi{i}" for i in range(1, P_ORDER + 1)]
-
 
 # ---------------------------------------------------------------------------
 # Exact AR likelihood helpers (NumPy, batched over parameter vectors)
@@ -455,7 +453,27 @@ CALENDAR_FIT_SCHEMA = (
     "phi3 double, phi4 double, phi5 double, last_date date, last_price double, "
     "grid_end date, forecast array<double>"
 )
-FEEDS_PER_GROUP = 16
+
+
+PERIOD = 7
+PATTERN_DAYS = 42
+
+
+def _periodic_days(obs: np.ndarray) -> np.ndarray:
+    """Days t whose last ``PATTERN_DAYS`` days of observed/missing flags repeat
+    those a week earlier, for every row."""
+    n_t = obs.shape[1]
+    out = np.zeros(n_t, dtype=bool)
+    if n_t <= PATTERN_DAYS + PERIOD:
+        return out
+    same = np.all(obs[:, PERIOD:] == obs[:, :-PERIOD], axis=0).astype(np.int64)
+    csum = np.concatenate([[0], np.cumsum(same)])
+    # same[j] compares day j + PERIOD with day j; window of days t-PATTERN_DAYS..t
+    t = np.arange(PATTERN_DAYS + PERIOD, n_t)
+    lo = t - PATTERN_DAYS - PERIOD
+    hi = t - PERIOD + 1
+    out[t] = (csum[hi] - csum[lo]) == (hi - lo)
+    return out
 
 
 def kalman_lockstep(phis: np.ndarray, y: np.ndarray, horizon: int = 0, ends: np.ndarray | None = None):
@@ -466,10 +484,17 @@ def kalman_lockstep(phis: np.ndarray, y: np.ndarray, horizon: int = 0, ends: np.
     their variances as (B, T) arrays (NaN where nothing was observed) and
     level forecasts for ``horizon`` days after each row's last day, column
     ``ends[row]`` (default: the last column).
+
+    The covariance recursion does not depend on the prices.  Once the
+    pattern of observed days repeats weekly (weekday or daily feeds), the
+    covariances settle into a weekly cycle; when a day's covariance equals
+    the one a week earlier, later days with the same pattern reuse the
+    stored gain and variance and only the state mean is propagated.
     """
     b, p = phis.shape
     n_t = y.shape[1]
     obs = ~np.isnan(y)
+    periodic = _periodic_days(obs)
     tr = _transition(phis)
     trt = np.transpose(tr, (0, 2, 1))
     a = np.zeros((b, p + 1))
@@ -481,21 +506,50 @@ def kalman_lockstep(phis: np.ndarray, y: np.ndarray, horizon: int = 0, ends: np.
     y0 = np.nan_to_num(y)
     ends = np.full(b, n_t - 1) if ends is None else np.asarray(ends)
     saved = a.copy()
+    ring_cov = [None] * PERIOD
+    ring_gain = [None] * PERIOD
+    ring_f = [None] * PERIOD
+    settled = [False] * PERIOD
+    shared = bool(np.all(obs == obs[:1]))
+    any_obs = obs.any(axis=0)
+    end_days = set(int(e) for e in ends)
     for t in range(1, n_t):
+        phase = t % PERIOD
         a = np.matmul(tr, a[:, :, None])[:, :, 0]
-        cov = np.matmul(np.matmul(tr, cov), trt)
-        cov[:, :2, :2] += 1.0
-        m = obs[:, t]
-        if m.any():
+        if periodic[t] and settled[phase]:
+            cov = ring_cov[phase]
+            if any_obs[t]:
+                if shared:
+                    v = y0[:, t] - a[:, 0]
+                    a = a + ring_gain[phase] * v[:, None]
+                    v_out[:, t] = v
+                    f_out[:, t] = ring_f[phase]
+                else:
+                    m = obs[:, t]
+                    v = np.where(m, y0[:, t] - a[:, 0], 0.0)
+                    a = a + ring_gain[phase] * v[:, None]
+                    v_out[m, t] = v[m]
+                    f_out[m, t] = ring_f[phase][m]
+        else:
+            m = obs[:, t]
+            cov = np.matmul(np.matmul(tr, cov), trt)
+            cov[:, :2, :2] += 1.0
             f = np.maximum(cov[:, 0, 0], 1e-12)
-            v = np.where(m, y0[:, t] - a[:, 0], 0.0)
-            k = cov[:, :, 0] / f[:, None]
-            a = a + k * v[:, None]
-            cov = cov - (m[:, None, None] * k[:, :, None]) * cov[:, 0, :][:, None, :]
-            v_out[m, t] = v[m]
-            f_out[m, t] = f[m]
-        hit = ends == t
-        if hit.any():
+            k = (cov[:, :, 0] / f[:, None]) * m[:, None]
+            if any_obs[t]:
+                v = np.where(m, y0[:, t] - a[:, 0], 0.0)
+                a = a + k * v[:, None]
+                cov = cov - k[:, :, None] * cov[:, 0, :][:, None, :]
+                v_out[m, t] = v[m]
+                f_out[m, t] = f[m]
+            if periodic[t] and ring_cov[phase] is not None:
+                scale = np.max(np.abs(cov)) + 1e-300
+                settled[phase] = bool(np.max(np.abs(cov - ring_cov[phase])) <= 1e-12 * scale)
+            else:
+                settled[phase] = False
+            ring_cov[phase], ring_gain[phase], ring_f[phase] = cov, k, f
+        if t in end_days:
+            hit = ends == t
             saved[hit] = a[hit]
     out = np.zeros((b, horizon))
     for h in range(horizon):
@@ -641,21 +695,17 @@ def fit_calendar(grid: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """ARIMA(5,1,0) per feed on its daily grid, missing days integrated out.
 
     ``grid`` has feed_id, date and a nullable price with one row per day.
-    Feeds are hashed into groups, at most about ``FEEDS_PER_GROUP`` feeds
-    each and at least one group per task slot, and each group's feeds are
-    filtered in lockstep.  Returns the model row per feed with the
+    Each feed is one grouped pandas call; its trial parameters are filtered
+    in lockstep, and weekly-repeating calendars reuse settled covariances.  Returns the model row per feed with the
     ``horizon``-day level forecast from the end of the grid as an array
     (null unless 'ok').
     """
     spark = grid.sparkSession
     g = grid.select("feed_id", "date", "price")
-    n_feeds = g.select("feed_id").distinct().count()
-    n_groups = max(1, min(n_feeds, max(task_slots(spark) // 2, -(-n_feeds // FEEDS_PER_GROUP))))
     ship_package(spark)
-    g = g.withColumn("group", F.pmod(F.xxhash64("feed_id"), F.lit(n_groups)))
-    g = g.repartition(max(task_slots(spark), 1), "group")
-    fits = g.groupBy("group").applyInPandas(
-        lambda pdf: _fit_calendar_bucket(pdf.drop(columns=["group"]), horizon), CALENDAR_FIT_SCHEMA
+    g = g.repartition(task_slots(spark), "feed_id")
+    fits = g.groupBy("feed_id").applyInPandas(
+        lambda pdf: _fit_calendar_bucket(pdf, horizon), CALENDAR_FIT_SCHEMA
     )
     return materialize(fits, "arima-calendar")
 
