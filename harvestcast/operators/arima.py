@@ -485,11 +485,13 @@ def kalman_lockstep(phis: np.ndarray, y: np.ndarray, horizon: int = 0, ends: np.
     level forecasts for ``horizon`` days after each row's last day, column
     ``ends[row]`` (default: the last column).
 
-    The covariance recursion does not depend on the prices.  Once the
-    pattern of observed days repeats weekly (weekday or daily feeds), the
-    covariances settle into a weekly cycle; when a day's covariance equals
-    the one a week earlier, later days with the same pattern reuse the
-    stored gain and variance and only the state mean is propagated.
+    Days on which no row is observed are jumped over: a gap of g days is
+    one step with the transition power T^g and the accumulated noise
+    Σ_{i<g} T^i R Rᵀ T^iᵀ.  The covariance recursion does not depend on the
+    prices; once the pattern of observed days repeats weekly, the
+    covariances settle into a weekly cycle, and when a day's covariance
+    equals the one a week earlier, later days with the same pattern reuse
+    the stored gain and variance and only the state mean is propagated.
     """
     b, p = phis.shape
     n_t = y.shape[1]
@@ -513,9 +515,25 @@ def kalman_lockstep(phis: np.ndarray, y: np.ndarray, horizon: int = 0, ends: np.
     shared = bool(np.all(obs == obs[:1]))
     any_obs = obs.any(axis=0)
     end_days = set(int(e) for e in ends)
-    for t in range(1, n_t):
+    events = sorted((set(np.nonzero(any_obs)[0].tolist()) | end_days) - {0})
+    noise = np.zeros((b, p + 1, p + 1))
+    noise[:, :2, :2] = 1.0
+    jumps = {1: (tr, trt, noise)}
+    needed = sorted({t - s for s, t in zip([0] + events[:-1], events)})
+    power, acc, g = tr, noise, 1
+    for want in needed:
+        while g < want:
+            acc = np.matmul(np.matmul(tr, acc), trt) + noise
+            power = np.matmul(tr, power)
+            g += 1
+            if g in needed:
+                jumps[g] = (power, np.transpose(power, (0, 2, 1)), acc)
+    prev = 0
+    for t in events:
         phase = t % PERIOD
-        a = np.matmul(tr, a[:, :, None])[:, :, 0]
+        step, step_t, step_noise = jumps[t - prev]
+        prev = t
+        a = np.matmul(step, a[:, :, None])[:, :, 0]
         if periodic[t] and settled[phase]:
             cov = ring_cov[phase]
             if any_obs[t]:
@@ -532,8 +550,7 @@ def kalman_lockstep(phis: np.ndarray, y: np.ndarray, horizon: int = 0, ends: np.
                     f_out[m, t] = ring_f[phase][m]
         else:
             m = obs[:, t]
-            cov = np.matmul(np.matmul(tr, cov), trt)
-            cov[:, :2, :2] += 1.0
+            cov = np.matmul(np.matmul(step, cov), step_t) + step_noise
             f = np.maximum(cov[:, 0, 0], 1e-12)
             k = (cov[:, :, 0] / f[:, None]) * m[:, None]
             if any_obs[t]:
@@ -565,7 +582,7 @@ def _scaled(v: np.ndarray, f: np.ndarray) -> np.ndarray:
     return v / np.sqrt(f) * gm
 
 
-def fit_calendar_many(ys: list[np.ndarray], p: int = P_ORDER, max_iter: int = 80) -> np.ndarray:
+def fit_calendar_many(ys: list[np.ndarray], p: int = P_ORDER, max_iter: int = 30) -> np.ndarray:
     """Maximum-likelihood φ for several daily level series, filtered in lockstep.
 
     Each series starts at its first observed day.  Levenberg–Marquardt runs
@@ -641,6 +658,37 @@ def fit_calendar_many(ys: list[np.ndarray], p: int = P_ORDER, max_iter: int = 80
     return phi
 
 
+def calendar_negloglik_batch(phis: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Concentrated negative log-likelihood of one level series at many φ rows."""
+    v, f, _ = kalman_lockstep(phis, np.repeat(y[None, :], len(phis), axis=0))
+    m = ~np.isnan(v[0])
+    v, f = v[:, m], f[:, m]
+    n = v.shape[1]
+    s2 = np.sum(v * v / f, axis=1) / n
+    return 0.5 * (n * np.log(s2) + np.sum(np.log(f), axis=1))
+
+
+def polish_calendar(y: np.ndarray, phi: np.ndarray, max_iter: int = 25) -> np.ndarray:
+    """Damped Newton from ``phi`` on the exact likelihood, in the PACF space.
+
+    Flat likelihoods (a daily model seen once a week) can stop the
+    Levenberg–Marquardt steps short of the maximum; Newton steps with a
+    batched finite-difference Hessian finish the climb and never leave the
+    stationary region.
+    """
+    if not is_stationary(phi):
+        return phi
+    r0 = np.clip(phi_to_pacf(phi), -0.9999, 0.9999)
+
+    def f(u: np.ndarray) -> np.ndarray:
+        return calendar_negloglik_batch(pacf_to_phi(np.tanh(u)), y)
+
+    u = _newton_minimize(f, np.arctanh(r0), max_iter=max_iter)
+    cand = pacf_to_phi(np.tanh(u))[0]
+    both = calendar_negloglik_batch(np.vstack([phi, cand]), y)
+    return cand if both[1] <= both[0] else phi
+
+
 def _fit_calendar_bucket(pdf: pd.DataFrame, horizon: int) -> pd.DataFrame:
     rows, fit_idx, fit_y = [], [], []
     for feed, g in pdf.groupby("feed_id", sort=True):
@@ -665,7 +713,7 @@ def _fit_calendar_bucket(pdf: pd.DataFrame, horizon: int) -> pd.DataFrame:
             fit_y.append(y[np.argmax(obs):])
         rows.append(row)
     if fit_y:
-        phis = fit_calendar_many(fit_y)
+        phis = np.array([polish_calendar(y, phi) for y, phi in zip(fit_y, fit_calendar_many(fit_y))])
         fc = None
         if horizon:
             n_t = max(len(y) for y in fit_y)
