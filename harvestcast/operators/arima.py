@@ -582,13 +582,16 @@ def _scaled(v: np.ndarray, f: np.ndarray) -> np.ndarray:
     return v / np.sqrt(f) * gm
 
 
-def fit_calendar_many(ys: list[np.ndarray], p: int = P_ORDER, max_iter: int = 30) -> np.ndarray:
+def fit_calendar_many(ys: list[np.ndarray], p: int = P_ORDER, max_iter: int = 30,
+                      return_converged: bool = False):
     """Maximum-likelihood φ for several daily level series, filtered in lockstep.
 
     Each series starts at its first observed day.  Levenberg–Marquardt runs
     per series on its scaled innovations; every iteration filters all active
     series' trial points and their p finite-difference neighbours in one
-    batched pass.
+    batched pass.  With ``return_converged`` also returns, per series,
+    whether the steps met the convergence test (rather than the iteration
+    cap or a stalled damping factor).
     """
     n = len(ys)
     n_t = max(len(y) for y in ys)
@@ -603,6 +606,7 @@ def fit_calendar_many(ys: list[np.ndarray], p: int = P_ORDER, max_iter: int = 30
     r_cur: list = [None] * n
     jac: list = [None] * n
     active = np.ones(n, dtype=bool)
+    converged = np.zeros(n, dtype=bool)
 
     def evaluate(rows: np.ndarray, centers: np.ndarray):
         pts = np.concatenate([centers[:, None, :], centers[:, None, :] + eye[None, :, :]], axis=1)
@@ -629,6 +633,7 @@ def fit_calendar_many(ys: list[np.ndarray], p: int = P_ORDER, max_iter: int = 30
                 step = -np.linalg.solve(jtj + lam[i] * (np.diag(np.diag(jtj)) + 1e-12 * np.eye(p)), g)
                 if np.max(np.abs(step)) < 1e-8 or -(g @ step) < 1e-9 * ss[i]:
                     active[i] = False
+                    converged[i] = True
                     break
                 if is_stationary(phi[i] + step):
                     rows.append(i)
@@ -649,23 +654,27 @@ def fit_calendar_many(ys: list[np.ndarray], p: int = P_ORDER, max_iter: int = 30
                 lam[i] = max(lam[i] / 3.0, 1e-9)
                 if small:
                     active[i] = False
+                    converged[i] = True
             else:
                 lam[i] *= 4.0
                 if lam[i] > 1e12:
                     active[i] = False
         if not active.any():
             break
-    return phi
+    return (phi, converged) if return_converged else phi
 
 
 def calendar_negloglik_batch(phis: np.ndarray, y: np.ndarray) -> np.ndarray:
     """Concentrated negative log-likelihood of one level series at many φ rows."""
-    v, f, _ = kalman_lockstep(phis, np.repeat(y[None, :], len(phis), axis=0))
-    m = ~np.isnan(v[0])
-    v, f = v[:, m], f[:, m]
-    n = v.shape[1]
-    s2 = np.sum(v * v / f, axis=1) / n
-    return 0.5 * (n * np.log(s2) + np.sum(np.log(f), axis=1))
+    with np.errstate(all="ignore"):
+        v, f, _ = kalman_lockstep(phis, np.repeat(y[None, :], len(phis), axis=0))
+        m = ~np.isnan(y)
+        m[0] = False
+        v, f = v[:, m], f[:, m]
+        n = v.shape[1]
+        s2 = np.sum(v * v / f, axis=1) / n
+        out = 0.5 * (n * np.log(s2) + np.sum(np.log(f), axis=1))
+    return np.where(np.isfinite(out), out, np.inf)
 
 
 def polish_calendar(y: np.ndarray, phi: np.ndarray, max_iter: int = 25) -> np.ndarray:
@@ -713,7 +722,10 @@ def _fit_calendar_bucket(pdf: pd.DataFrame, horizon: int) -> pd.DataFrame:
             fit_y.append(y[np.argmax(obs):])
         rows.append(row)
     if fit_y:
-        phis = np.array([polish_calendar(y, phi) for y, phi in zip(fit_y, fit_calendar_many(fit_y))])
+        phis, converged = fit_calendar_many(fit_y, return_converged=True)
+        phis = np.array([
+            phi if done else polish_calendar(y, phi) for y, phi, done in zip(fit_y, phis, converged)
+        ])
         fc = None
         if horizon:
             n_t = max(len(y) for y in fit_y)
