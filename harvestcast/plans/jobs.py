@@ -456,7 +456,11 @@ def forecast_score_holdout(spark: SparkSession, base: str) -> DataFrame:
 
 
 def forecast_score_history_tail(spark: SparkSession, base: str) -> DataFrame:
-    """Next 30 forecasts against the last 30 observed prices, as the notebooks scored."""
+    """Next 30 forecasts set against the last 30 observed prices.
+
+    This pairs forecasts of future prices with past ones; it is kept only to
+    compare with figures scored that way, not as an honest holdout.
+    """
     priced = _priced_clean(spark, base)
     fc = arima_forecast_observed(spark, base)
     tail = series.last_n(priced, HOLDOUT).withColumn("n_tail", F.count("*").over(Window.partitionBy("feed_id")))

@@ -13,7 +13,7 @@ SQL = oracle_queries()
 
 @pytest.mark.parametrize("name", sorted(SQL))
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
-def test_job_matches_reference_sql(spark, data_dir, name, tables):
+def test_job_matches_expected_sql(spark, data_dir, name, tables):
     base = os.path.join(data_dir, tables)
     got = getattr(jobs, name)(spark, base).toPandas()
     want = duck_result(SQL[name], base)

@@ -12,6 +12,7 @@ from harvestcast.plans import jobs
 from harvestcast.sources import tables
 from harvestcast.streaming.incremental import IncrementalLoader
 
+# Prices made up for the test, with deliberately broken rows.
 DIRTY_CSV = """date, value
 2024-01-03,4.5
 2024-01-01,4.0
@@ -148,8 +149,10 @@ def test_price_quartiles_rank_bounds(spark, data_dir):
 
 
 def test_strict_parsing_fails_on_bad_text(spark):
+    good = spark.createDataFrame([("2024-01-05", "4.5"), (None, None)], "d string, v string")
+    rows = good.select(parsing.parse_date_strict("d"), parsing.parse_value_strict("v")).collect()
+    assert sorted([r[1] for r in rows], key=lambda x: (x is None, x)) == [4.5, None]
     df = spark.createDataFrame([("2024-01-05", "4.5"), ("2024-02-30", "abc")], "d string, v string")
-    assert df.limit(1).select(parsing.parse_date_strict("d"), parsing.parse_value_strict("v")).first()[1] == 4.5
     with pytest.raises(Exception):
         df.select(parsing.parse_date_strict("d")).collect()
     with pytest.raises(Exception):
