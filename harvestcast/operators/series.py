@@ -239,3 +239,37 @@ def top_trending_feeds(feeds: DataFrame, series: DataFrame, top: int = 5, min_da
     return q.where(F.col("trend").isNotNull()).select(
         "commodity", F.row_number().over(w).alias("rank"), "feed_id", "trend"
     ).where(F.col("rank") <= top)
+
+
+def feed_cadence_check(feeds: DataFrame, series: DataFrame) -> DataFrame:
+    """Per catalogue feed: the publishing cadence its prices show against the declared one.
+
+    From the feed's priced dates: the share falling on a Saturday or Sunday
+    and the median gap in days between consecutive dates.  A median gap of
+    five days or more reads as 'weekly', otherwise a weekend share below 1%
+    reads as 'weekdays', else 'daily'; null without two dates.
+    """
+    w = Window.partitionBy("feed_id").orderBy("date")
+    p = priced(series).select(
+        "feed_id", "date",
+        F.datediff("date", F.lag("date").over(w)).alias("gap"),
+        F.dayofweek("date").isin(1, 7).cast("double").alias("weekend"),
+    )
+    per = p.groupBy("feed_id").agg(
+        F.count("*").alias("n_days"),
+        F.avg("weekend").alias("weekend_share"),
+        F.median("gap").alias("median_gap_days"),
+    )
+    observed = (
+        F.when(F.col("median_gap_days").isNull(), F.lit(None).cast("string"))
+        .when(F.col("median_gap_days") >= 5, F.lit("weekly"))
+        .when(F.col("weekend_share") < 0.01, F.lit("weekdays"))
+        .otherwise(F.lit("daily"))
+    )
+    j = feeds.select("feed_id", clean_label("cadence").alias("cadence")).join(per, "feed_id", "left")
+    return j.select(
+        "feed_id", "cadence",
+        F.coalesce("n_days", F.lit(0)).cast("bigint").alias("n_days"),
+        "weekend_share", "median_gap_days",
+        observed.alias("observed_cadence"),
+    ).withColumn("matches", F.col("observed_cadence") == F.col("cadence"))

@@ -213,6 +213,11 @@ def price_quantiles_approx(spark: SparkSession, base: str) -> DataFrame:
     return series.price_quantiles_approx(_merged(spark, base))
 
 
+def feed_cadence_check(spark: SparkSession, base: str) -> DataFrame:
+    """Declared publishing cadence of each feed against the one its prices show."""
+    return series.feed_cadence_check(_feeds(spark, base), _merged(spark, base))
+
+
 def top_trending_feeds(spark: SparkSession, base: str) -> DataFrame:
     return series.top_trending_feeds(_feeds(spark, base), _merged(spark, base))
 
