@@ -491,7 +491,7 @@ def rolling_origin_backtest(spark: SparkSession, base: str) -> DataFrame:
 def forecast_realized_error(spark: SparkSession, base: str) -> DataFrame:
     """Forecasts from the loaded history against prices delivered afterwards."""
     fc = arima_forecast_observed(spark, base)
-    last = _priced_clean(spark, base).groupBy("feed_id").agg(F.max("date").alias("last_date"))
+    last = _clean(spark, base).groupBy("feed_id").agg(F.max("date").alias("last_date"))
     later = _daily(spark, base).join(last, "feed_id").where(F.col("date") > F.col("last_date"))
     w = Window.partitionBy("feed_id").orderBy("date")
     later = later.select("feed_id", "date", F.col("price").alias("actual"),
