@@ -62,12 +62,6 @@ def valid_lines_with_delivery(lines: DataFrame, files: DataFrame) -> DataFrame:
     return valid.join(files.select("file_id", "delivered_at"), "file_id", "left")
 
 
-def _latest_first_order() -> F.Column:
-    return F.struct(
-        F.col("delivered_at"), F.col("file_id"), F.col("line_no")
-    )
-
-
 def build_daily_series(lines: DataFrame, files: DataFrame) -> DataFrame:
     """One current price per feed and day, the latest delivery winning.
 
@@ -116,8 +110,13 @@ def clean_lines(lines: DataFrame) -> DataFrame:
 
 
 def file_line_counts(lines: DataFrame) -> DataFrame:
-    """Per file: distinct landed lines and how many are valid or invalid."""
-    marked = mark_lines(distinct_lines(lines))
+    """Per file: distinct landed lines and how many are valid or invalid.
+
+    Lines are shuffled once by file: the de-duplication on (file_id,
+    line_no) and the per-file count then share that partitioning.  A file
+    holds at most a few thousand lines, so no partition outgrows its file.
+    """
+    marked = mark_lines(distinct_lines(lines.repartition("file_id")))
     return marked.groupBy("file_id").agg(
         F.count("*").alias("landed_lines"),
         F.count_if("valid").alias("valid_lines"),
