@@ -180,3 +180,18 @@ def test_svr_predictions_in_price_units(spark):
     pred = svr.svr_predict(prepare.standardize_rows(p, stats), stats).toPandas()
     assert len(pred) == p.where("split = 'test'").count()
     assert np.max(np.abs(pred["price"] - pred["prediction"])) < 2.0
+
+
+def test_vectorised_tree_growth_equals_one_tree_at_a_time():
+    rng = np.random.default_rng(8)
+    sw = rng.poisson(3, (100, 33)).astype(float) * (rng.random((100, 33)) > 0.1)
+    mu = np.sin(np.arange(33) / 5) * 3
+    swy = sw * mu + rng.normal(0, 1, sw.shape) * np.sqrt(sw)
+    swy2 = swy**2 / np.maximum(sw, 1) + sw
+    values, n_splits = forest.grow_trees(sw, swy, swy2, 5)
+    total = 0
+    for i in range(100):
+        one, _, n = forest._grow_tree(sw[i], swy[i], swy2[i], 5)
+        assert np.allclose(values[i], one, equal_nan=True)
+        total += n
+    assert total == n_splits
