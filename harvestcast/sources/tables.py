@@ -35,22 +35,27 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(base, f"{name}.parquet"))
 
 
+_LOCAL_WORK: dict[str, str] = {}
+
+
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for stored outputs and lineage cuts.
 
     It is the session's ``spark.checkpoint.dir``.  When that is unset, a local
-    session (tests, a laptop) gets a fresh temporary folder, which is then
-    recorded in the session; a cluster session must name shared storage itself.
+    session (tests, a laptop) gets one fresh temporary folder per
+    application; a cluster session must name shared storage itself.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        sc = spark.sparkContext
+        if not sc.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir must name a shared folder on a cluster session"
             )
-        path = tempfile.mkdtemp(prefix="harvestcast-")
-        spark.conf.set("spark.checkpoint.dir", path)
+        path = _LOCAL_WORK.get(sc.applicationId)
+        if path is None:
+            path = tempfile.mkdtemp(prefix="harvestcast-")
+            _LOCAL_WORK[sc.applicationId] = path
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(os.path.join(path, "rdd-checkpoints"))
     return path
