@@ -16,3 +16,8 @@ def oracle_queries() -> dict[str, str]:
     if not SQL_DIR.is_dir():
         return {}
     return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+
+
+def expected_sql(name: str) -> str:
+    """The expected-result SQL of job ``name``."""
+    return (SQL_DIR / f"{name}.sql").read_text()
