@@ -47,7 +47,7 @@ def pacf_to_phi(r: np.ndarray) -> np.ndarray:
 
     Durbin–Levinson recursion, batched over rows of ``r`` (shape (B, p)).
     """
-    r = np.atleast_2d(r)
+    r = np.clip(np.atleast_2d(r), -1.0 + 1e-9, 1.0 - 1e-9)
     b, p = r.shape
     phi = np.zeros((b, p))
     for k in range(p):
@@ -98,7 +98,17 @@ def stationary_cov(phi: np.ndarray) -> np.ndarray:
             a[:, k, abs(k - i)] -= phi[:, i - 1]
     rhs = np.zeros((b, p + 1, 1))
     rhs[:, 0, 0] = 1.0
-    gamma = np.linalg.solve(a, rhs)[:, :, 0]
+    try:
+        gamma = np.linalg.solve(a, rhs)[:, :, 0]
+    except np.linalg.LinAlgError:
+        # A unit root makes some rows singular: solve row by row, and give
+        # those rows an infinite variance so their likelihood is rejected.
+        gamma = np.full((b, p + 1), np.inf)
+        for i in range(b):
+            try:
+                gamma[i] = np.linalg.solve(a[i], rhs[i])[:, 0]
+            except np.linalg.LinAlgError:
+                pass
     lag = np.abs(np.subtract.outer(np.arange(p), np.arange(p)))
     return gamma[:, lag]
 
@@ -110,14 +120,21 @@ def observed_negloglik(u: np.ndarray, head: np.ndarray, cross: np.ndarray, m: in
     cross-products of the remaining ones, ``m`` the number of differences.
     """
     phi = pacf_to_phi(np.tanh(u))
-    v = stationary_cov(phi)
-    sign, logdet = np.linalg.slogdet(v)
-    q0 = np.einsum("i,bi->b", head, np.linalg.solve(v, np.broadcast_to(head, phi.shape)[..., None])[..., 0])
-    c = np.concatenate([np.ones((phi.shape[0], 1)), -phi], axis=1)
-    q1 = np.einsum("bi,ij,bj->b", c, cross, c)
-    q = np.maximum(q0 + q1, 1e-300)
-    out = 0.5 * m * np.log(q / m) + 0.5 * logdet
-    return np.where(sign > 0, out, np.inf)
+    with np.errstate(all="ignore"):
+        v = stationary_cov(phi)
+        finite = np.all(np.isfinite(v), axis=(1, 2))
+        v = np.where(finite[:, None, None], v, np.eye(v.shape[1]))
+        sign, logdet = np.linalg.slogdet(v)
+        try:
+            sol = np.linalg.solve(v, np.broadcast_to(head, phi.shape)[..., None])[..., 0]
+        except np.linalg.LinAlgError:
+            sol = np.stack([np.linalg.lstsq(v[i], head, rcond=None)[0] for i in range(len(v))])
+        q0 = np.einsum("i,bi->b", head, sol)
+        c = np.concatenate([np.ones((phi.shape[0], 1)), -phi], axis=1)
+        q1 = np.einsum("bi,ij,bj->b", c, cross, c)
+        q = np.maximum(q0 + q1, 1e-300)
+        out = 0.5 * m * np.log(q / m) + 0.5 * logdet
+    return np.where((sign > 0) & finite & np.isfinite(out), out, np.inf)
 
 
 def _newton_minimize(f, x0: np.ndarray, max_iter: int = 100, tol: float = 1e-10) -> np.ndarray:
@@ -239,7 +256,10 @@ def _solve_observed_batches(batches, keys: list[str], p: int):
                 for b in range(a, p + 1):
                     cross[a, b] = cross[b, a] = pdf[f"s{a}_{b}"].iat[r]
             head = np.asarray(pdf["head"].iat[r], dtype=float)
-            phi = fit_observed_row(head, cross, n_obs - 1)
+            try:
+                phi = fit_observed_row(head, cross, n_obs - 1)
+            except (np.linalg.LinAlgError, FloatingPointError, ValueError):
+                phi = np.full(p, np.nan)
             if np.all(np.isfinite(phi)):
                 status[r] = "ok"
                 phis[r] = phi
@@ -698,6 +718,21 @@ def polish_calendar(y: np.ndarray, phi: np.ndarray, max_iter: int = 25) -> np.nd
     return cand if both[1] <= both[0] else phi
 
 
+def _fit_one_calendar(y: np.ndarray) -> np.ndarray:
+    """One series' fit; NaN coefficients when the fit cannot be computed."""
+    try:
+        return fit_calendar_many([y])[0]
+    except (np.linalg.LinAlgError, FloatingPointError, ValueError):
+        return np.full(P_ORDER, np.nan)
+
+
+def _polish_or_keep(y: np.ndarray, phi: np.ndarray) -> np.ndarray:
+    try:
+        return polish_calendar(y, phi)
+    except (np.linalg.LinAlgError, FloatingPointError, ValueError):
+        return phi
+
+
 def _fit_calendar_bucket(pdf: pd.DataFrame, horizon: int) -> pd.DataFrame:
     rows, fit_idx, fit_y = [], [], []
     for feed, g in pdf.groupby("feed_id", sort=True):
@@ -722,9 +757,14 @@ def _fit_calendar_bucket(pdf: pd.DataFrame, horizon: int) -> pd.DataFrame:
             fit_y.append(y[np.argmax(obs):])
         rows.append(row)
     if fit_y:
-        phis, converged = fit_calendar_many(fit_y, return_converged=True)
+        try:
+            phis, converged = fit_calendar_many(fit_y, return_converged=True)
+        except (np.linalg.LinAlgError, FloatingPointError, ValueError):
+            phis = np.array([_fit_one_calendar(y) for y in fit_y])
+            converged = np.ones(len(fit_y), dtype=bool)
         phis = np.array([
-            phi if done else polish_calendar(y, phi) for y, phi, done in zip(fit_y, phis, converged)
+            phi if done or not np.all(np.isfinite(phi)) else _polish_or_keep(y, phi)
+            for y, phi, done in zip(fit_y, phis, converged)
         ])
         fc = None
         if horizon:
