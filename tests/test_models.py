@@ -195,3 +195,13 @@ def test_vectorised_tree_growth_equals_one_tree_at_a_time():
         assert np.allclose(values[i], one, equal_nan=True)
         total += n
     assert total == n_splits
+
+
+def test_unit_root_like_series_do_not_fail_the_job(spark):
+    quad = _series(spark, [float(t * t) + 0.001 * (t % 3) for t in range(60)], feed=1)
+    noisy = _series(spark, list(_simulate_ar(np.array([0.2, 0.0, 0.0, 0.0, 0.0]), 80, seed=11)), feed=2)
+    rows = {r["feed_id"]: r for r in arima.fit_observed(quad.unionByName(noisy)).collect()}
+    assert rows[1]["status"] in ("ok", "singular")
+    assert rows[2]["status"] == "ok"
+    grid = arima.fit_calendar(quad.unionByName(noisy)).collect()
+    assert {r["feed_id"] for r in grid} == {1, 2}
