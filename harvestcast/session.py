@@ -45,7 +45,13 @@ def task_slots(spark: SparkSession) -> int:
 
     Adaptive execution would coalesce a small input (model summaries, a
     few thousand series) into a single partition, leaving one Python worker
-    to fit every series; an explicit count keeps the fits spread out.
+    to fit every series; an explicit count tied to the cluster's cores keeps
+    the fits spread out without starting hundreds of near-empty Python tasks.
+    The count differs from ``spark.sql.shuffle.partitions``: an equal count
+    would let the planner fold the repartition into an upstream exchange,
+    which adaptive execution may then coalesce.
     """
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return 2 * max(spark.sparkContext.defaultParallelism, configured)
+    n = 2 * max(1, spark.sparkContext.defaultParallelism)
+    if str(n) == spark.conf.get("spark.sql.shuffle.partitions", "200"):
+        n += 1
+    return n
