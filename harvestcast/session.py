@@ -2,13 +2,14 @@
 
 Grouped pandas steps run library functions inside Python workers.  On a
 cluster those workers do not see the driver's files, so the package is
-zipped once per Spark context into the shared work folder and shipped with
-``addPyFile``.
+zipped once per Spark context and shipped with ``addPyFile``, which copies
+it from the driver to every executor.
 """
 
 from __future__ import annotations
 
 import os
+import tempfile
 import zipfile
 
 from pyspark.sql import SparkSession
@@ -18,16 +19,12 @@ _SHIPPED: set[str] = set()
 
 def ship_package(spark: SparkSession) -> None:
     """Make ``harvestcast`` importable by this session's Python workers."""
-    from harvestcast.sources.tables import fresh_path
-
     sc = spark.sparkContext
     key = sc.applicationId
     if key in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    folder = fresh_path(spark, "pyfiles")
-    os.makedirs(folder, exist_ok=True)
-    target = os.path.join(folder, "harvestcast.zip")
+    target = os.path.join(tempfile.mkdtemp(prefix="harvestcast-"), "harvestcast.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _dirs, files in os.walk(pkg_dir):
             if "__pycache__" in root:
