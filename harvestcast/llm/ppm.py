@@ -165,9 +165,9 @@ def fit_trie(docs: DataFrame) -> ContextTrie:
         .where((F.col("length") == 0) | (F.expr("shiftright(context, 8 * (length - 1))") != NONE))
         .withColumn("total", F.sum("n").over(after))
         .where((F.col("total") * CONTEXTS >= every) & (F.col("n") * PARTS >= every))
-        .toPandas()
+        .toArrow()
     )
-    return ContextTrie(*[kept[c].to_numpy(np.int64) for c in ("length", "context", "byte", "n", "total")])
+    return ContextTrie(*[kept[c].to_numpy().astype(np.int64) for c in ("length", "context", "byte", "n", "total")])
 
 
 def _tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
