@@ -27,6 +27,9 @@ SIMILARITY = 0.8
 BANDS, ROWS = 25, 5
 """At a similarity of 0.8, 25 bands of 5 coordinates miss 1 pair in 20,000."""
 
+CROWD = 50
+"""Bands with more nodes are searched by rare shingles instead of pair by pair."""
+
 POISSON = np.cumsum([np.exp(-1) / np.prod(np.arange(1, k + 1), initial=1.0) for k in range(12)])
 """How likely a cell of area 1 holds at most 0, 1, 2, ... darts."""
 
@@ -126,6 +129,30 @@ def confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
     return pairs.join(left, "a").join(right, "b").where(both >= similarity * (F.size("of_a") + F.size("of_b") - both)).select("a", "b")
 
 
+def sharing_rare_shingles(placed: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of nodes of different components that can reach the similarity.
+
+    ``placed`` has ``node``, ``root`` and ``apart``, ``sets`` the shingles.  Of
+    two sets so similar, the rarest shingles must have one in common; how many
+    to look at follows from the size.  Shingles of a passage that very many
+    texts share are never among them, so such texts don't meet.
+    """
+    grams = sets.join(placed, "node").select("node", "root", "apart", F.size("grams").alias("size"), F.explode("grams").alias("gram"))
+    spread = grams.groupBy("gram").agg(F.count("*").alias("n"))
+    rare = F.sort_array(F.collect_list(F.struct("n", "gram")))
+    first = F.col("size") - F.ceil(similarity * F.col("size") - 1e-9).cast("int") + 1
+    keyed = materialize(
+        grams.join(spread, "gram").groupBy("node", "root", "apart", "size").agg(rare.alias("rare"))
+        .select("node", "root", "apart", "size", F.explode(F.slice("rare", F.lit(1), first)).alias("r")).where("r.n > 1")
+        .select("node", "root", "apart", "size", "r.gram"),
+        "rare-shingles",
+    )
+    a = keyed.where("apart").select("gram", F.col("node").alias("a"), F.col("root").alias("root_a"), F.col("size").alias("size_a"))
+    b = keyed.select("gram", F.col("node").alias("b"), F.col("root").alias("root_b"), F.col("size").alias("size_b"), F.col("apart").alias("both"))
+    alike = F.least("size_a", "size_b") >= similarity * F.greatest("size_a", "size_b")
+    return a.join(b, "gram").where("root_a != root_b and (not both or a < b)").where(alike).select("a", "b").distinct()
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Group documents that are linked by near-equality.
 
@@ -135,8 +162,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     each class.  Texts with equal shingle sets are one node, however many
     copies there are.  Nodes that share a band are compared with the most
     central node of the band; those that remain apart from it are compared
-    with every node of the band outside their own component, so no link
-    between different texts is lost and no group is expanded into all pairs.
+    with the nodes of the band outside their own component, in crowded bands
+    with those that share a rare shingle, as all similar ones do.  So no link
+    within a band is lost and no large group is expanded into all pairs.
     Texts without words, null ones included, are alone in their classes.
     """
     spark = docs.sparkSession
@@ -153,7 +181,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     rank = members.groupBy("node").agg(F.sum("n").alias("rank"))
     ranked = members.join(rank, "node")
     center = ranked.groupBy("band").agg(F.max(F.struct("rank", "node"))["node"].alias("center"))
-    stars = materialize(members.select("band", "node").join(center, "band"), "stars")
+    stars = materialize(members.select("band", "node", "n").join(center, "band"), "stars")
     texts = members.select("node", "at.doc_id", "at.version").distinct()
     of = texts.select("node", F.col("doc_id").alias("of_id"), F.col("version").alias("of_version"))
     chosen = keyed.join(of, F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("version") == F.col("of_version"))).select("node", "text")
@@ -162,16 +190,19 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     roots = connected_components(first)
     label = lambda c: F.coalesce(F.col(c), F.col("node")).alias("root")
     placed = materialize(
-        stars.join(roots, "node", "left").select("band", "node", "center", label("root"))
+        stars.join(roots, "node", "left").select("band", "node", "n", "center", label("root"))
         .join(roots.select(F.col("node").alias("center"), F.col("root").alias("main")), "center", "left")
-        .select("band", "node", "root", F.coalesce("main", "center").alias("main")),
+        .select("band", "node", "n", "root", F.coalesce("main", "center").alias("main")),
         "placed",
     )
-    apart = placed.where("root != main").select("band", F.col("node").alias("a"), F.col("root").alias("root_a"))
-    others = apart.join(placed.select("band", F.col("node").alias("b"), F.col("root").alias("root_b"), "main"), "band").where(
+    small, crowd = placed.where(F.col("n") <= CROWD), placed.where(F.col("n") > CROWD)
+    apart = small.where("root != main").select("band", F.col("node").alias("a"), F.col("root").alias("root_a"))
+    others = apart.join(small.select("band", F.col("node").alias("b"), F.col("root").alias("root_b"), "main"), "band").where(
         "root_a != root_b and (root_b = main or a < b)"
     )
-    second = confirmed(others.select("a", "b").distinct(), sets, similarity)
+    crowded = crowd.groupBy("node", "root").agg(F.bool_or(F.col("root") != F.col("main")).alias("apart"))
+    pairs = others.select("a", "b").union(sharing_rare_shingles(crowded, sets, similarity)).distinct()
+    second = confirmed(pairs, sets, similarity)
     roots = connected_components(first.union(second))
     grouped = (
         found.join(roots, "node", "left")
