@@ -14,7 +14,6 @@ from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -204,11 +203,11 @@ def score(docs: DataFrame, model: AdditiveModel, column: str = "score") -> DataF
     """
     ship_package(docs.sparkSession)
 
-    @F.pandas_udf("double")
-    def scores(text: pd.Series) -> pd.Series:
-        column = pa.array(text, pa.large_string())
-        parts = [model.score(text_features(t)) for _, t in blocks([pa.RecordBatch.from_arrays([column], ["text"])])]
-        return pd.Series(np.concatenate(parts) if parts else np.zeros(0))
+    @F.arrow_udf("double")
+    def scores(text: pa.Array) -> pa.Array:
+        whole = pa.RecordBatch.from_arrays([text], ["text"])
+        parts = [model.score(text_features(texts)) for _, texts in blocks([whole], limit=1 << 20)]
+        return pa.array(np.concatenate(parts) if parts else np.zeros(0))
 
     return docs.withColumn(column, scores(F.coalesce("text", F.lit(""))))
 
