@@ -18,10 +18,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 """Shape of a readable date text: four, two and two ASCII digits."""
 
-VALUE_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+VALUE_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 """Shape of a readable price text after trimming spaces."""
 
 SPLIT_SEED = "1234"

@@ -19,7 +19,7 @@ def error_metrics(pairs: DataFrame, keys: list[str], actual: str = "price",
                   prediction: str = "prediction") -> DataFrame:
     """n, mae, mse, rmse and r2 of ``actual − prediction`` per group of ``keys``.
 
-    r2 = 1 − mse / population variance of the actuals, null when that is 0.
+    r2 = 1 − mse / population variance of the actuals, null when all actuals are equal.
     """
     e = F.col(actual) - F.col(prediction)
     g = pairs.groupBy(*keys).agg(
@@ -27,6 +27,7 @@ def error_metrics(pairs: DataFrame, keys: list[str], actual: str = "price",
         F.avg(F.abs(e)).alias("mae"),
         F.avg(e * e).alias("mse"),
         F.var_pop(actual).alias("var_a"),
+        (F.min(actual) < F.max(actual)).alias("varies"),
     )
     return g.select(
         *keys,
@@ -34,7 +35,7 @@ def error_metrics(pairs: DataFrame, keys: list[str], actual: str = "price",
         "mae",
         "mse",
         F.sqrt("mse").alias("rmse"),
-        F.when(F.col("var_a") > 0, 1 - F.col("mse") / F.col("var_a")).alias("r2"),
+        F.when(F.col("varies"), 1 - F.col("mse") / F.col("var_a")).alias("r2"),
     )
 
 

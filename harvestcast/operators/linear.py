@@ -24,16 +24,16 @@ def linear_fit(prepared: DataFrame) -> DataFrame:
         F.regr_slope("price", x).alias("slope"),
         F.regr_intercept("price", x).alias("intercept"),
         F.regr_r2("price", x).alias("r2_raw"),
-        F.var_pop("price").alias("var_y"),
-        F.var_pop(x).alias("var_x"),
+        (F.min("price") < F.max("price")).alias("y_varies"),
+        (F.min(x) < F.max(x)).alias("has_fit"),
     )
-    has_fit = F.col("var_x") > 0
+    has_fit = F.col("has_fit")
     return g.select(
         "feed_id",
         "n_train",
         F.when(has_fit, F.col("slope")).alias("slope"),
         F.when(has_fit, F.col("intercept")).alias("intercept"),
-        F.when(has_fit & (F.col("var_y") > 0), F.col("r2_raw")).alias("r2_train"),
+        F.when(has_fit & F.col("y_varies"), F.col("r2_raw")).alias("r2_train"),
     )
 
 

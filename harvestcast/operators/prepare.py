@@ -98,14 +98,17 @@ def scaler_stats(prepared: DataFrame) -> DataFrame:
         F.stddev_pop(F.col("idx").cast("double")).alias("x_sd"),
         F.avg("price").alias("y_mean"),
         F.stddev_pop("price").alias("y_sd"),
+        (F.min("idx") < F.max("idx")).alias("x_varies"),
+        (F.min("price") < F.max("price")).alias("y_varies"),
     )
 
-    def nonzero(c: str) -> F.Column:
-        return F.when(F.col(c) > 0, F.col(c)).otherwise(F.lit(1.0))
+    def scale(c: str) -> F.Column:
+        """1 for a constant series, whose merged deviation may be a rounding error over 0."""
+        return F.when(F.col(f"{c}_varies"), F.col(f"{c}_sd")).otherwise(F.lit(1.0))
 
     return s.select(
-        "feed_id", "n_train", "x_mean", nonzero("x_sd").alias("x_scale"),
-        "y_mean", nonzero("y_sd").alias("y_scale"),
+        "feed_id", "n_train", "x_mean", scale("x").alias("x_scale"),
+        "y_mean", scale("y").alias("y_scale"),
     )
 
 

@@ -174,3 +174,10 @@ def test_split_methods(spark, data_dir):
         assert 0.1 < shares < 0.3
     with pytest.raises(ValueError):
         prepare.train_test_split(indexed, "other")
+
+
+def test_trailing_line_break_is_unreadable(spark):
+    df = spark.createDataFrame([("4.25\n", "2024-01-01\n"), (" 4.25 ", "2024-01-01")], "v string, d string")
+    from harvestcast.functions.parsing import is_valid_date_text, is_valid_value_text
+
+    assert [tuple(r) for r in df.select(is_valid_value_text("v"), is_valid_date_text("d")).collect()] == [(False, False), (True, True)]

@@ -205,3 +205,20 @@ def test_unit_root_like_series_do_not_fail_the_job(spark):
     assert rows[2]["status"] == "ok"
     grid = arima.fit_calendar(quad.unionByName(noisy)).collect()
     assert {r["feed_id"] for r in grid} == {1, 2}
+
+
+def test_constant_price_over_many_partitions(spark):
+    rows = [(1, i, "train" if i % 5 else "test", 4.37) for i in range(1, 61)]
+    p = spark.createDataFrame(rows, "feed_id long, idx long, split string, price double")
+    p = p.withColumn("date", F.date_add(F.lit("2024-01-01"), F.col("idx").cast("int"))).repartition(8)
+    assert prepare.scaler_stats(p).first()["y_scale"] == 1.0
+    assert linear.linear_fit(p).first()["r2_train"] is None
+    assert evaluate.error_metrics(p.withColumn("prediction", F.lit(4.0)), ["feed_id"]).first()["r2"] is None
+    forests = forest.fit_forests(p.where("split = 'train'"))
+    assert forests.first()["importance"] == 0.0 and set(forests.first()["bin_values"]) == {4.37}
+
+
+def test_svr_is_exact_on_few_points():
+    x, y = np.array([-1.3, -0.9, 0.2, 2.0]), np.array([1.2, -0.4, -1.5, 0.7])
+    exact, fitted = _exact_svr(x, y, passes=20000), svr.fit_svr(x, y)(x)
+    assert np.ptp(exact - fitted) < 0.04
