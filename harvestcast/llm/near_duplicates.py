@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestcast.llm.components import connected_components
@@ -30,6 +30,9 @@ BANDS, ROWS = 25, 5
 CROWD = 50
 """Bands with more nodes are searched by rare shingles instead of pair by pair."""
 
+SKETCH = 8
+"""64-bit numbers in a sketch of a shingle set."""
+
 POISSON = np.cumsum([np.exp(-1) / np.prod(np.arange(1, k + 1), initial=1.0) for k in range(12)])
 """How likely a cell of area 1 holds at most 0, 1, 2, ... darts."""
 
@@ -117,8 +120,27 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, texts in blocks(batches):
         grams, doc = shingle_sets(texts)
-        ends = np.searchsorted(doc, np.arange(len(texts) + 1)).astype(np.int32)
-        yield pa.RecordBatch.from_arrays([batch.column("node"), pa.ListArray.from_arrays(pa.array(ends), signed(grams))], ["node", "grams"])
+        n = len(texts)
+        ends = np.searchsorted(doc, np.arange(n + 1)).astype(np.int32)
+        sketch = pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * SKETCH), signed(parity_sketches(grams, doc, n).ravel()))
+        yield pa.RecordBatch.from_arrays([batch.column("node"), pa.ListArray.from_arrays(pa.array(ends), signed(grams)), sketch], ["node", "grams", "sketch"])
+
+
+def parity_sketches(grams: np.ndarray, doc: np.ndarray, n: int) -> np.ndarray:
+    """``SKETCH`` numbers for each of ``n`` sets, whose bits every shingle flips at one place.
+
+    Two sketches differ in no more bits than the sets do in shingles.
+    """
+    width = 64 * SKETCH
+    place = doc * width + (mix(grams + np.uint64(9)) % np.uint64(width)).astype(np.int64)
+    odd = (np.bincount(place, minlength=n * width) & 1).astype(np.uint8)
+    return np.packbits(odd).view(np.uint64).reshape(n, SKETCH)
+
+
+def can_be_similar(similarity: float) -> Column:
+    """False for pairs whose sketches alone (``sketch_a``, ``sketch_b``) show that they are less similar."""
+    differing = sum(F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH))
+    return differing <= (1 - similarity) / (1 + similarity) * (F.col("size_a") + F.col("size_b")) + 1e-6
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -142,14 +164,15 @@ def sharing_rare_shingles(placed: DataFrame, sets: DataFrame, similarity: float)
     rare = F.sort_array(F.collect_list(F.struct("n", "gram")))
     first = F.col("size") - F.ceil(similarity * F.col("size") - 1e-9).cast("int") + 1
     keyed = materialize(
-        grams.join(spread, "gram").groupBy("node", "root", "apart", "size").agg(rare.alias("rare"))
-        .select("node", "root", "apart", "size", F.explode(F.slice("rare", F.lit(1), first)).alias("r")).where("r.n > 1")
-        .select("node", "root", "apart", "size", "r.gram"),
+        grams.join(spread, "gram").groupBy("node", "root", "apart", "size").agg(rare.alias("rare")).join(sets.select("node", "sketch"), "node")
+        .select("node", "root", "apart", "size", "sketch", F.explode(F.slice("rare", F.lit(1), first)).alias("r")).where("r.n > 1")
+        .select("node", "root", "apart", "size", "sketch", "r.gram"),
         "rare-shingles",
     )
-    a = keyed.where("apart").select("gram", F.col("node").alias("a"), F.col("root").alias("root_a"), F.col("size").alias("size_a"))
-    b = keyed.select("gram", F.col("node").alias("b"), F.col("root").alias("root_b"), F.col("size").alias("size_b"), F.col("apart").alias("both"))
-    alike = F.least("size_a", "size_b") >= similarity * F.greatest("size_a", "size_b")
+    side = lambda s: [F.col(c).alias(f"{c}_{s}") for c in ("root", "size", "sketch")]
+    a = keyed.where("apart").select("gram", F.col("node").alias("a"), *side("a"))
+    b = keyed.select("gram", F.col("node").alias("b"), *side("b"), F.col("apart").alias("both"))
+    alike = (F.least("size_a", "size_b") >= similarity * F.greatest("size_a", "size_b")) & can_be_similar(similarity)
     return a.join(b, "gram").where("root_a != root_b and (not both or a < b)").where(alike).select("a", "b").distinct()
 
 
@@ -185,7 +208,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     texts = members.select("node", "at.doc_id", "at.version").distinct()
     of = texts.select("node", F.col("doc_id").alias("of_id"), F.col("version").alias("of_version"))
     chosen = keyed.join(of, F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("version") == F.col("of_version"))).select("node", "text")
-    sets = materialize(chosen.mapInArrow(_sets, "node long, grams array<long>").dropDuplicates(["node"]), "shingles")
+    sets = materialize(chosen.mapInArrow(_sets, "node long, grams array<long>, sketch array<long>").dropDuplicates(["node"]), "shingles")
     first = materialize(confirmed(stars.where("node != center").select(F.col("node").alias("a"), F.col("center").alias("b")).distinct(), sets, similarity), "near-links")
     roots = connected_components(first)
     label = lambda c: F.coalesce(F.col(c), F.col("node")).alias("root")
