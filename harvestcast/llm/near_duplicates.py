@@ -165,14 +165,16 @@ def sharing_rare_shingles(placed: DataFrame, sets: DataFrame, similarity: float)
     first = F.col("size") - F.ceil(similarity * F.col("size") - 1e-9).cast("int") + 1
     keyed = materialize(
         grams.join(spread, "gram").groupBy("node", "root", "apart", "size").agg(rare.alias("rare")).join(sets.select("node", "sketch"), "node")
-        .select("node", "root", "apart", "size", "sketch", F.explode(F.slice("rare", F.lit(1), first)).alias("r")).where("r.n > 1")
-        .select("node", "root", "apart", "size", "sketch", "r.gram"),
+        .select("node", "root", "apart", "size", "sketch", F.posexplode(F.slice("rare", F.lit(1), first)).alias("before", "r")).where("r.n > 1")
+        .select("node", "root", "apart", "size", "sketch", (F.col("size") - F.col("before")).alias("left"), "r.gram"),
         "rare-shingles",
     )
-    side = lambda s: [F.col(c).alias(f"{c}_{s}") for c in ("root", "size", "sketch")]
+    side = lambda s: [F.col(c).alias(f"{c}_{s}") for c in ("root", "size", "sketch", "left")]
     a = keyed.where("apart").select("gram", F.col("node").alias("a"), *side("a"))
     b = keyed.select("gram", F.col("node").alias("b"), *side("b"), F.col("apart").alias("both"))
-    alike = (F.least("size_a", "size_b") >= similarity * F.greatest("size_a", "size_b")) & can_be_similar(similarity)
+    # Similar sets have this many shingles in common, none of them before their first common one.
+    common = similarity / (1 + similarity) * (F.col("size_a") + F.col("size_b")) - 1e-6
+    alike = (F.least("left_a", "left_b") >= common) & can_be_similar(similarity)
     return a.join(b, "gram").where("root_a != root_b and (not both or a < b)").where(alike).select("a", "b").distinct()
 
 
