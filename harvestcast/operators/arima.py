@@ -264,7 +264,7 @@ def _solve_observed_batches(batches, keys: list[str], p: int):
                 status[r] = "ok"
                 phis[r] = phi
             else:
-                status[r] = "singular"
+                status[r] = "failed"
         out["status"] = status
         for i in range(p):
             out[f"phi{i + 1}"] = phis[:, i]
@@ -276,7 +276,7 @@ def fit_observed(priced: DataFrame, keys: list[str] | None = None, p: int = P_OR
 
     ``priced`` has the series keys, ``date`` and a non-null ``price``.  Returns
     keys, n_obs, status ('ok', 'too_few' when n < 11, 'singular' when all
-    differences are equal), phi1..phip (null unless 'ok'), last_date,
+    differences are equal, 'failed' when no finite fit was found), phi1..phip (null unless 'ok'), last_date,
     last_price and last_diffs [d_n, …, d_{n−p+1}] (null when n ≤ p).
     """
     keys = keys or ["feed_id"]
@@ -350,107 +350,6 @@ def _transition(phis: np.ndarray) -> np.ndarray:
     return t
 
 
-def kalman_innovations(phis: np.ndarray, y: np.ndarray, horizon: int = 0):
-    """Filter a daily level series with NaN for missing days.
-
-    State: (y_t, d_t, …, d_{t−p+1}); the first observed level is known
-    exactly and the differences start from their stationary law (unit noise
-    variance).  Returns standardised innovations (B, n_obs − 1), their
-    variances, and the level forecasts for ``horizon`` days after the last
-    day of ``y``.
-    """
-    phis = np.atleast_2d(phis)
-    b, p = phis.shape
-    obs = ~np.isnan(y)
-    first = int(np.argmax(obs))
-    tr = _transition(phis)
-    trt = np.transpose(tr, (0, 2, 1))
-    a = np.zeros((b, p + 1))
-    a[:, 0] = y[first]
-    cov = np.zeros((b, p + 1, p + 1))
-    cov[:, 1:, 1:] = stationary_cov(phis)
-    vs, fs = [], []
-    for t in range(first + 1, len(y)):
-        a = np.einsum("bij,bj->bi", tr, a)
-        cov = tr @ cov @ trt
-        cov[:, :2, :2] += 1.0
-        if obs[t]:
-            f = cov[:, 0, 0].copy()
-            f = np.maximum(f, 1e-12)
-            v = y[t] - a[:, 0]
-            k = cov[:, :, 0] / f[:, None]
-            a = a + k * v[:, None]
-            cov = cov - k[:, :, None] * cov[:, 0, :][:, None, :]
-            vs.append(v)
-            fs.append(f)
-    out = []
-    for _ in range(horizon):
-        a = np.einsum("bij,bj->bi", tr, a)
-        out.append(a[:, 0].copy())
-    v = np.array(vs).T if vs else np.zeros((b, 0))
-    f = np.array(fs).T if fs else np.zeros((b, 0))
-    fc = np.array(out).T if out else np.zeros((b, 0))
-    return v, f, fc
-
-
-def _scaled_residuals(v: np.ndarray, f: np.ndarray) -> np.ndarray:
-    """Residuals whose sum of squares is proportional to the concentrated
-    negative likelihood: v/√F times the geometric mean of √F."""
-    gm = np.exp(0.5 * np.mean(np.log(f), axis=1, keepdims=True))
-    return v / np.sqrt(f) * gm
-
-
-def calendar_negloglik(phi: np.ndarray, y: np.ndarray) -> float:
-    v, f, _ = kalman_innovations(phi[None, :], y)
-    n = v.shape[1]
-    s2 = np.sum(v * v / f) / n
-    return 0.5 * (n * np.log(s2) + np.sum(np.log(f)))
-
-
-def fit_calendar_levels(y: np.ndarray, p: int = P_ORDER, max_iter: int = 60) -> np.ndarray:
-    """Maximum-likelihood φ for one daily level series (NaN = missing day).
-
-    Levenberg–Marquardt on the scaled innovations; each iteration filters the
-    trial point and its p finite-difference neighbours in one batched pass.
-    """
-    h = 1e-6
-    phi = _calendar_start(y, p)
-    lam = 1e-3
-
-    def batch(center: np.ndarray):
-        pts = np.vstack([center, center + np.eye(p) * h])
-        v, f, _ = kalman_innovations(pts, y)
-        r = _scaled_residuals(v, f)
-        return r[0], (r[1:] - r[0]).T / h
-
-    r, jac = batch(phi)
-    ss = r @ r
-    for _ in range(max_iter):
-        jtj = jac.T @ jac
-        g = jac.T @ r
-        accepted = False
-        for _ in range(30):
-            step = -np.linalg.solve(jtj + lam * (np.diag(np.diag(jtj)) + 1e-12 * np.eye(p)), g)
-            if np.max(np.abs(step)) < 1e-8 or -(g @ step) < 1e-9 * ss:
-                break
-            cand = phi + step
-            if is_stationary(cand):
-                r_c, jac_c = batch(cand)
-                ss_c = r_c @ r_c
-                if np.isfinite(ss_c) and ss_c < ss:
-                    accepted = True
-                    break
-            lam *= 4.0
-        if not accepted:
-            break
-        small = np.max(np.abs(step)) < 1e-7 or (ss - ss_c) < 1e-12 * ss
-        phi, r, jac, ss = cand, r_c, jac_c, ss_c
-        lam = max(lam / 3.0, 1e-9)
-        if small:
-            break
-    return phi
-
-
 def _calendar_start(y: np.ndarray, p: int) -> np.ndarray:
     """Least-squares start from stretches of p + 2 consecutive observed days."""
     d = np.diff(y)
@@ -468,15 +367,10 @@ def _calendar_start(y: np.ndarray, p: int) -> np.ndarray:
     return np.zeros(p)
 
 
-CALENDAR_FIT_SCHEMA = (
-    "feed_id bigint, n_obs bigint, n_days bigint, status string, phi1 double, phi2 double, "
-    "phi3 double, phi4 double, phi5 double, last_date date, last_price double, "
-    "grid_end date, forecast array<double>"
-)
-
-
 PERIOD = 7
 PATTERN_DAYS = 42
+SEARCH_POINTS, CLIMBS, POLISHED = 2000, 48, 3
+"""Points scored for a series of scattered prices, climbs begun from them, and climbs finished exactly."""
 
 
 def _periodic_days(obs: np.ndarray) -> np.ndarray:
@@ -603,15 +497,15 @@ def _scaled(v: np.ndarray, f: np.ndarray) -> np.ndarray:
 
 
 def fit_calendar_many(ys: list[np.ndarray], p: int = P_ORDER, max_iter: int = 30,
-                      return_converged: bool = False):
+                      starts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Maximum-likelihood φ for several daily level series, filtered in lockstep.
 
     Each series starts at its first observed day.  Levenberg–Marquardt runs
     per series on its scaled innovations; every iteration filters all active
     series' trial points and their p finite-difference neighbours in one
-    batched pass.  With ``return_converged`` also returns, per series,
-    whether the steps met the convergence test (rather than the iteration
-    cap or a stalled damping factor).
+    batched pass.  Also returns, per series, whether the steps met the
+    convergence test (rather than the iteration cap or a stalled damping
+    factor).  ``starts`` gives the first φ of each series.
     """
     n = len(ys)
     n_t = max(len(y) for y in ys)
@@ -620,7 +514,7 @@ def fit_calendar_many(ys: list[np.ndarray], p: int = P_ORDER, max_iter: int = 30
         y_mat[i, : len(y)] = y
     h = 1e-6
     eye = np.eye(p) * h
-    phi = np.array([_calendar_start(y, p) for y in ys])
+    phi = np.array([_calendar_start(y, p) for y in ys] if starts is None else starts, dtype=float)
     lam = np.full(n, 1e-3)
     ss = np.full(n, np.inf)
     r_cur: list = [None] * n
@@ -681,7 +575,7 @@ def fit_calendar_many(ys: list[np.ndarray], p: int = P_ORDER, max_iter: int = 30
                     active[i] = False
         if not active.any():
             break
-    return (phi, converged) if return_converged else phi
+    return phi, converged
 
 
 def calendar_negloglik_batch(phis: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -718,107 +612,97 @@ def polish_calendar(y: np.ndarray, phi: np.ndarray, max_iter: int = 25) -> np.nd
     return cand if both[1] <= both[0] else phi
 
 
-def _fit_one_calendar(y: np.ndarray) -> np.ndarray:
-    """One series' fit; NaN coefficients when the fit cannot be computed."""
-    try:
-        return fit_calendar_many([y])[0]
-    except (np.linalg.LinAlgError, FloatingPointError, ValueError):
-        return np.full(P_ORDER, np.nan)
-
-
-def _polish_or_keep(y: np.ndarray, phi: np.ndarray) -> np.ndarray:
-    try:
-        return polish_calendar(y, phi)
-    except (np.linalg.LinAlgError, FloatingPointError, ValueError):
-        return phi
-
+def _climb_starts(y: np.ndarray, p: int) -> np.ndarray:
+    """Points from which to look for the highest maximum of one series' likelihood.
 
-def _fit_calendar_bucket(pdf: pd.DataFrame, horizon: int) -> pd.DataFrame:
-    rows, fit_idx, fit_y = [], [], []
-    for feed, g in pdf.groupby("feed_id", sort=True):
-        g = g.sort_values("date")
-        y = g["price"].to_numpy(dtype=float)
-        obs = ~np.isnan(y)
-        n_obs = int(obs.sum())
-        row = {
-            "feed_id": int(feed), "n_obs": n_obs, "n_days": len(g), "status": "ok",
-            "last_date": None, "last_price": None, "grid_end": g["date"].iat[-1], "forecast": None,
-        }
-        if n_obs:
-            last = np.nonzero(obs)[0][-1]
-            row["last_date"] = g["date"].iat[last]
-            row["last_price"] = float(y[last])
-        if n_obs < MIN_OBS:
-            row["status"] = "too_few"
-        elif np.nanmin(y) == np.nanmax(y):
-            row["status"] = "singular"
-        else:
-            fit_idx.append(len(rows))
-            fit_y.append(y[np.argmax(obs):])
-        rows.append(row)
-    if fit_y:
+    Where most prices are a day apart, the daily lags show and one start
+    leads to the maximum.  Where they are further apart, as in weekly series,
+    the likelihood has several maxima: the best of ``SEARCH_POINTS`` stationary
+    points, none close to another, are all climbed from.
+    """
+    first = _calendar_start(y, p)
+    if np.mean(np.diff(np.flatnonzero(~np.isnan(y))) == 1) > 0.5:
+        return first[None, :]
+    spread = np.random.default_rng(1234).uniform(-0.97, 0.97, (SEARCH_POINTS, p))
+    points = np.vstack([first, pacf_to_phi(spread)])
+    chosen: list[int] = []
+    for i in np.argsort(calendar_negloglik_batch(points, y), kind="stable"):
+        if all(np.max(np.abs(points[i] - points[j])) > 0.25 for j in chosen):
+            chosen.append(i)
+        if len(chosen) == CLIMBS:
+            break
+    return points[chosen]
+
+
+def fit_calendar_levels(y: np.ndarray, p: int = P_ORDER) -> np.ndarray:
+    """Maximum-likelihood φ of one daily level series that starts with a price."""
+    starts = _climb_starts(y, p)
+    phis, converged = fit_calendar_many([y] * len(starts), p, starts=starts)
+    if len(phis) == 1:
+        return phis[0] if converged[0] else polish_calendar(y, phis[0])
+    best = np.argsort(calendar_negloglik_batch(phis, y), kind="stable")[:POLISHED]
+    polished = np.array([polish_calendar(y, phis[i]) for i in best])
+    return polished[np.argmin(calendar_negloglik_batch(polished, y))]
+
+
+def _fit_calendar_group(pdf: pd.DataFrame, keys: list[str], horizon: int) -> pd.DataFrame:
+    pdf = pdf.sort_values("date")
+    y = pdf["price"].to_numpy(dtype=float)
+    priced = np.flatnonzero(~np.isnan(y))
+    phi, status, forecast = np.full(P_ORDER, np.nan), "ok", None
+    if len(priced) < MIN_OBS:
+        status = "too_few"
+    elif np.nanmin(y) == np.nanmax(y):
+        status = "singular"
+    else:
+        levels = y[priced[0]:]
         try:
-            phis, converged = fit_calendar_many(fit_y, return_converged=True)
+            phi = fit_calendar_levels(levels)
         except (np.linalg.LinAlgError, FloatingPointError, ValueError):
-            phis = np.array([_fit_one_calendar(y) for y in fit_y])
-            converged = np.ones(len(fit_y), dtype=bool)
-        phis = np.array([
-            phi if done or not np.all(np.isfinite(phi)) else _polish_or_keep(y, phi)
-            for y, phi, done in zip(fit_y, phis, converged)
-        ])
-        fc = None
-        if horizon:
-            n_t = max(len(y) for y in fit_y)
-            y_mat = np.full((len(fit_y), n_t), np.nan)
-            for j, y in enumerate(fit_y):
-                y_mat[j, : len(y)] = y
-            ok = np.all(np.isfinite(phis), axis=1)
-            safe = np.where(ok[:, None], phis, 0.0)
-            _, _, fc = kalman_lockstep(safe, y_mat, horizon, np.array([len(y) - 1 for y in fit_y]))
-        for j, i in enumerate(fit_idx):
-            if np.all(np.isfinite(phis[j])):
-                for k in range(P_ORDER):
-                    rows[i][f"phi{k + 1}"] = float(phis[j][k])
-                if fc is not None:
-                    rows[i]["forecast"] = fc[j].tolist()
-            else:
-                rows[i]["status"] = "singular"
-    for row in rows:
-        for k in range(P_ORDER):
-            if row["status"] != "ok":
-                row[f"phi{k + 1}"] = None
-            row.setdefault(f"phi{k + 1}", None)
-    return pd.DataFrame(rows)
-
-
-def fit_calendar(grid: DataFrame, horizon: int = HORIZON) -> DataFrame:
-    """ARIMA(5,1,0) per feed on its daily grid, missing days integrated out.
-
-    ``grid`` has feed_id, date and a nullable price with one row per day.
-    Each feed is one grouped pandas call; its trial parameters are filtered
-    in lockstep, and weekly-repeating calendars reuse settled covariances.  Returns the model row per feed with the
-    ``horizon``-day level forecast from the end of the grid as an array
-    (null unless 'ok').
+            phi = np.full(P_ORDER, np.nan)
+        if not np.all(np.isfinite(phi)):
+            status, phi = "failed", np.full(P_ORDER, np.nan)
+        elif horizon:
+            forecast = kalman_lockstep(phi[None, :], levels[None, :], horizon)[2][0].tolist()
+    row = {k: pdf[k].iat[0] for k in keys} | {"n_obs": len(priced), "n_days": len(y), "status": status}
+    row |= {f"phi{i + 1}": None if np.isnan(x) else x for i, x in enumerate(phi)}
+    row["last_date"] = pdf["date"].iat[priced[-1]] if len(priced) else None
+    row["last_price"] = y[priced[-1]] if len(priced) else None
+    return pd.DataFrame([row | {"grid_end": pdf["date"].iat[-1], "forecast": forecast}])
+
+
+def fit_calendar(grid: DataFrame, horizon: int = HORIZON, keys: list[str] | None = None) -> DataFrame:
+    """ARIMA(5,1,0) per series on its daily grid, missing days integrated out.
+
+    ``grid`` has the series keys (``feed_id`` by default), date and a nullable
+    price with one row per day.  Each series is one grouped pandas call.
+    Returns one model row per series with status 'ok', 'too_few', 'singular'
+    (all prices equal) or 'failed' (no finite fit was found) and the
+    ``horizon``-day level forecast from the end of the grid as an array (null
+    unless 'ok').
     """
+    keys = keys or ["feed_id"]
     spark = grid.sparkSession
-    g = grid.select("feed_id", "date", "price")
     ship_package(spark)
-    g = g.repartition(task_slots(spark), "feed_id")
-    fits = g.groupBy("feed_id").applyInPandas(
-        lambda pdf: _fit_calendar_bucket(pdf, horizon), CALENDAR_FIT_SCHEMA
-    )
+    types = dict(grid.dtypes)
+    schema = ", ".join([
+        *[f"{k} {types[k]}" for k in keys], "n_obs bigint, n_days bigint, status string",
+        *[f"phi{i} double" for i in range(1, P_ORDER + 1)],
+        "last_date date, last_price double, grid_end date, forecast array<double>",
+    ])
+    g = grid.select(*keys, "date", "price").repartition(task_slots(spark), *keys)
+    fits = g.groupBy(*keys).applyInPandas(lambda pdf: _fit_calendar_group(pdf, keys, horizon), schema)
     return materialize(fits, "arima-calendar")
 
 
-def calendar_forecasts(fits: DataFrame) -> DataFrame:
-    """Rows (feed_id, step, date, forecast) for 'ok' calendar fits.
+def calendar_forecasts(fits: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Rows (keys, step, date, forecast) for 'ok' calendar fits.
 
-    date = the feed's last grid day + step days.
+    date = the series' last grid day + step days.
     """
+    keys = keys or ["feed_id"]
     ok = fits.where(F.col("status") == "ok")
-    return ok.select("feed_id", "grid_end", F.posexplode("forecast").alias("pos", "forecast")).select(
-        "feed_id",
-        (F.col("pos") + 1).cast("int").alias("step"),
-        F.date_add("grid_end", (F.col("pos") + 1).cast("int")).alias("date"),
-        "forecast",
+    step = (F.col("pos") + 1).cast("int")
+    return ok.select(*keys, "grid_end", F.posexplode("forecast").alias("pos", "forecast")).select(
+        *keys, step.alias("step"), F.date_add("grid_end", step).alias("date"), "forecast"
     )

@@ -69,11 +69,11 @@ def build_daily_series(lines: DataFrame, files: DataFrame) -> DataFrame:
     the latest ``delivered_at``, ties to the larger file_id, then the larger
     line_no.  ``n_files`` counts distinct files with a valid row.
 
-    Plan: the valid lines are shuffled once by (feed_id, date); the per-file
-    and per-day aggregations then run inside those partitions without a
-    second exchange.
+    Plan: lines are combined by (feed_id, date, file_id) first, so a day that
+    very many files restate is spread over tasks; the winners of the files are
+    then combined before the exchange by (feed_id, date).
     """
-    v = valid_lines_with_delivery(lines, files).repartition("feed_id", "date")
+    v = valid_lines_with_delivery(lines, files)
     per_file = v.groupBy("feed_id", "date", "file_id").agg(
         F.max_by(F.struct("price", "line_no"), F.col("line_no")).alias("best"),
         F.first("delivered_at").alias("delivered_at"),
@@ -219,7 +219,7 @@ def orphan_references(feeds: DataFrame, files: DataFrame, lines: DataFrame) -> D
 
 def revision_report(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Feed days whose valid delivered rows hold at least two different numbers."""
-    v = valid_lines_with_delivery(distinct_lines(lines), files).repartition("feed_id", "date")
+    v = valid_lines_with_delivery(distinct_lines(lines), files)
     agg = v.groupBy("feed_id", "date").agg(
         F.count_distinct("price").alias("n_values"),
         F.count_distinct("file_id").alias("n_files"),
@@ -235,6 +235,24 @@ def revision_report(lines: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def price_versions(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Every price that a feed's day has had, and from when to when it was current.
+
+    Of the files delivered at one instant the one with the largest id counts,
+    as in the daily series.  A delivery that restates the current price
+    starts no version; a price that returns after another one does.  Lines of
+    files that the manifest lacks are left out.
+    """
+    v = valid_lines_with_delivery(lines, files).where(F.col("delivered_at").isNotNull())
+    at = v.groupBy("feed_id", "date", "delivered_at").agg(F.max_by("price", F.struct("file_id", "line_no")).alias("price"))
+    w = Window.partitionBy("feed_id", "date").orderBy("delivered_at")
+    changed = at.withColumn("before", F.lag("price").over(w)).where("before is null or before != price")
+    return changed.select(
+        "feed_id", "date", F.row_number().over(w).alias("version"), "price",
+        F.col("delivered_at").alias("valid_from"), F.lead("delivered_at").over(w).alias("valid_to"),
+    )
+
+
 def late_lines_report(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Feed days first delivered after a later day of the same feed was delivered.
 

@@ -86,6 +86,10 @@ def orphan_references(spark: SparkSession, base: str) -> DataFrame:
     return landing.orphan_references(_feeds(spark, base), _files(spark, base), _lines(spark, base))
 
 
+def price_version_history(spark: SparkSession, base: str) -> DataFrame:
+    return landing.price_versions(_lines(spark, base), _files(spark, base))
+
+
 def revision_report(spark: SparkSession, base: str) -> DataFrame:
     return landing.revision_report(_lines(spark, base), _files(spark, base))
 
@@ -514,25 +518,49 @@ def arima_calendar_forecast(spark: SparkSession, base: str) -> DataFrame:
     return arima.calendar_forecasts(arima.fit_calendar(_grid(spark, base)))
 
 
+def _calendar_pairs(grid: DataFrame, folds: int, min_days: int) -> DataFrame:
+    """Forecasts from up to ``folds`` origins, 30 grid days apart, beside the prices of those days."""
+    w = Window.partitionBy("feed_id")
+    g = grid.select(
+        "feed_id", "date", "price", F.row_number().over(w.orderBy(F.col("date").desc())).alias("back"),
+        F.count("*").over(w).alias("n_days"),
+    ).where(F.col("n_days") >= min_days)
+    g = g.select("*", F.explode(F.array(*[F.lit(k) for k in range(1, folds + 1)])).alias("k"))
+    after = g.where((F.col("back") <= F.col("k") * HOLDOUT) & (F.col("back") > (F.col("k") - 1) * HOLDOUT))
+    held = after.where(F.col("price").isNotNull()).select("feed_id", "k", "date", F.col("price").alias("actual"))
+    fits = arima.fit_calendar(g.where(F.col("back") > F.col("k") * HOLDOUT), keys=["feed_id", "k"])
+    origin = fits.select("feed_id", "k", F.col("grid_end").alias("origin_date"))
+    return held.join(arima.calendar_forecasts(fits, ["feed_id", "k"]), ["feed_id", "k", "date"]).join(origin, ["feed_id", "k"])
+
+
 def forecast_score_calendar_holdout(spark: SparkSession, base: str) -> DataFrame:
-    grid = _grid(spark, base)
-    w = Window.partitionBy("feed_id").orderBy(F.col("date").desc())
-    g = grid.select("*", F.row_number().over(w).alias("back"),
-                    F.count("*").over(Window.partitionBy("feed_id")).alias("n_days")).where(
-        F.col("n_days") >= 60
-    )
-    fit_part = g.where(F.col("back") > HOLDOUT).select("feed_id", "date", "price")
-    held = g.where((F.col("back") <= HOLDOUT) & F.col("price").isNotNull()).select(
-        "feed_id", "date", F.col("price").alias("actual")
-    )
-    fc = arima.calendar_forecasts(arima.fit_calendar(fit_part))
-    pairs = held.join(fc, ["feed_id", "date"])
+    pairs = _calendar_pairs(_grid(spark, base), 1, 60)
     m = evaluate.error_metrics(pairs, ["feed_id"], actual="actual", prediction="forecast")
     return evaluate.with_labels(m, eval_set="calendar_holdout").select(
         "feed_id", "eval_set", "n", "mae", "mse", "rmse", "r2"
     )
 
 
+def calendar_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """Errors of 30-day calendar forecasts from five origins, each fitted on the days before it only."""
+    pairs = _calendar_pairs(_grid(spark, base), BACKTEST_FOLDS, (BACKTEST_FOLDS + 1) * HOLDOUT)
+    m = evaluate.error_metrics(pairs, ["feed_id", "k", "origin_date"], actual="actual", prediction="forecast")
+    return m.select("feed_id", "k", "origin_date", "n", "mae", "rmse")
+
+
+def feed_model_drift(spark: SparkSession, base: str) -> DataFrame:
+    """How far each feed's ARIMA coefficients move once deliveries are merged into its history."""
+    phis = [f"phi{i}" for i in range(1, arima.P_ORDER + 1)]
+    old = arima_fit_observed(spark, base).select("feed_id", F.col("status").alias("history_status"), F.col("n_obs").alias("n_history"), *phis)
+    merged = _merged(spark, base).where(F.col("price").isNotNull()).select("feed_id", "date", "price")
+    new = arima.fit_observed(merged).select(
+        "feed_id", F.col("status").alias("merged_status"), F.col("n_obs").alias("n_merged"), *[F.col(c).alias(f"new_{c}") for c in phis]
+    )
+    changes = [(F.col(f"new_{c}") - F.col(c)).alias(f"change_{c}") for c in phis]
+    moved = old.join(new, "feed_id", "left").select("feed_id", "history_status", "merged_status", "n_history", "n_merged", *changes)
+    return moved.withColumn("max_abs_change", F.greatest(*[F.abs(f"change_{c}") for c in phis]))
+
+
 # ---------------------------------------------------------------------------
 # Model comparison
 # ---------------------------------------------------------------------------
@@ -602,17 +630,35 @@ def prediction_overlay(spark: SparkSession, base: str) -> DataFrame:
     return out
 
 
-def compare_models_same_rows(spark: SparkSession, base: str) -> DataFrame:
-    """All four models judged on each feed's last 30 priced observations."""
+def _last_prices_held_out(spark: SparkSession, base: str) -> DataFrame:
+    """Priced rows of feeds long enough to judge, the last 30 of each as its test set."""
     indexed = prepare.index_series(_clean(spark, base).select("feed_id", "date", "price"))
     priced = indexed.where(F.col("price").isNotNull())
     n = F.count("*").over(Window.partitionBy("feed_id"))
-    rows = prepare.last_k_split(priced.withColumn("n_priced", n).where(F.col("n_priced") >= MIN_HOLDOUT_OBS),
-                                HOLDOUT)
+    return prepare.last_k_split(priced.withColumn("n_priced", n).where(F.col("n_priced") >= MIN_HOLDOUT_OBS), HOLDOUT)
+
+
+def _same_rows_board(spark: SparkSession, rows: DataFrame) -> DataFrame:
     board = model_leaderboard(spark, rows, rows.select("feed_id", "date", "price"))
     return board.where(F.col("eval_set") != "train").select("feed_id", "model", "n", "mae", "rmse", "r2")
 
 
+def compare_models_same_rows(spark: SparkSession, base: str) -> DataFrame:
+    """All four models judged on each feed's last 30 priced observations."""
+    return _same_rows_board(spark, _last_prices_held_out(spark, base))
+
+
+def naive_baseline_skill(spark: SparkSession, base: str) -> DataFrame:
+    """Each model's error against that of repeating the last known price; skill is above 0 where the model is better."""
+    rows = tables.materialize(_last_prices_held_out(spark, base), "last-prices-held-out")
+    last = rows.where("split = 'train'").groupBy("feed_id").agg(F.max_by("price", "date").alias("last_price"))
+    error = F.col("price") - F.col("last_price")
+    naive = rows.where("split = 'test'").join(last, "feed_id").groupBy("feed_id").agg(F.sqrt(F.avg(error * error)).alias("naive_rmse"))
+    return _same_rows_board(spark, rows).join(naive, "feed_id").select(
+        "feed_id", "model", "rmse", "naive_rmse", F.when(F.col("naive_rmse") > 0, 1 - F.col("rmse") / F.col("naive_rmse")).alias("skill")
+    )
+
+
 def daily_refresh(spark: SparkSession, base: str) -> DataFrame:
     """Merge deliveries into the price table, then rebuild the leaderboard on it."""
     merged = merge_into_history(spark, base)

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from harvestcast.operators import arima, evaluate, forest, linear, prepare, svr
+from harvestcast.operators import arima, evaluate, forest, landing, linear, prepare, svr
 
 
 def _series(spark, prices, start="2024-01-01", feed=1):
@@ -201,7 +201,7 @@ def test_unit_root_like_series_do_not_fail_the_job(spark):
     quad = _series(spark, [float(t * t) + 0.001 * (t % 3) for t in range(60)], feed=1)
     noisy = _series(spark, list(_simulate_ar(np.array([0.2, 0.0, 0.0, 0.0, 0.0]), 80, seed=11)), feed=2)
     rows = {r["feed_id"]: r for r in arima.fit_observed(quad.unionByName(noisy)).collect()}
-    assert rows[1]["status"] in ("ok", "singular")
+    assert rows[1]["status"] in ("ok", "failed")
     assert rows[2]["status"] == "ok"
     grid = arima.fit_calendar(quad.unionByName(noisy)).collect()
     assert {r["feed_id"] for r in grid} == {1, 2}
@@ -222,3 +222,22 @@ def test_svr_is_exact_on_few_points():
     x, y = np.array([-1.3, -0.9, 0.2, 2.0]), np.array([1.2, -0.4, -1.5, 0.7])
     exact, fitted = _exact_svr(x, y, passes=20000), svr.fit_svr(x, y)(x)
     assert np.ptp(exact - fitted) < 0.04
+
+
+def test_weekly_prices_are_fitted_at_the_highest_maximum():
+    y = np.full(7 * 200, np.nan)
+    y[::7] = _simulate_ar(np.array([0.4, -0.2, 0.1, 0.05, -0.1]), len(y), seed=21)[::7]
+    y = y[: 7 * 199 + 1]
+    best = arima.calendar_negloglik_batch(arima.fit_calendar_levels(y)[None, :], y)[0]
+    starts = arima.pacf_to_phi(np.random.default_rng(77).uniform(-0.9, 0.9, (24, 5)))
+    others, _ = arima.fit_calendar_many([y] * len(starts), starts=starts)
+    assert best <= arima.calendar_negloglik_batch(others, y).min() + 1e-3
+
+
+def test_price_versions(spark):
+    files = spark.createDataFrame([(i, f"2024-01-0{i}") for i in range(1, 6)], "file_id long, day string").selectExpr("file_id", "cast(day as timestamp) as delivered_at")
+    prices = ["4.3", "4.30", "5", "4.3", "x"]
+    lines = [(1, i + 1, 2, "2023-12-29", x) for i, x in enumerate(prices)] + [(1, 9, 2, "2023-12-29", "7")]
+    table = spark.createDataFrame([*lines, lines[0]], "feed_id long, file_id long, line_no int, date string, value string")
+    rows = landing.price_versions(table, files).orderBy("version").collect()
+    assert [(r.version, r.price, r.valid_from.day, r.valid_to and r.valid_to.day) for r in rows] == [(1, 4.3, 1, 3), (2, 5.0, 3, 4), (3, 4.3, 4, None)]
