@@ -33,6 +33,9 @@ CROWD = 50
 SKETCH = 8
 """64-bit numbers in a sketch of a shingle set."""
 
+COUNT_BITS = 18
+"""First bits of a shingle's hash by which its frequency is counted."""
+
 POISSON = np.cumsum([np.exp(-1) / np.prod(np.arange(1, k + 1), initial=1.0) for k in range(12)])
 """How likely a cell of area 1 holds at most 0, 1, 2, ... darts."""
 
@@ -151,24 +154,52 @@ def confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
     return pairs.join(left, "a").join(right, "b").where(both >= similarity * (F.size("of_a") + F.size("of_b") - both)).select("a", "b")
 
 
+def _rarest(counts: np.ndarray, similarity: float):
+    """Per node its rarest shingles by ``counts``, as many as it takes to meet every set so similar."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("grams")
+            gram, size = lists.flatten().to_numpy(zero_copy_only=False), lists.value_lengths().to_numpy(zero_copy_only=False)
+            of = np.repeat(np.arange(len(size)), size)
+            order = np.lexsort((gram, counts[gram.view(np.uint64) >> np.uint64(64 - COUNT_BITS)], of))
+            before = np.arange(len(of)) - np.repeat(np.cumsum(size) - size, size)
+            first = size - np.ceil(similarity * size - 1e-9).astype(np.int64) + 1
+            keep = before < first[of]
+            own = pa.array(of[keep])
+            rest = batch.select(["node", "root", "apart", "sketch"]).take(own)
+            yield pa.RecordBatch.from_arrays(
+                [*rest.columns, pa.array(size.astype(np.int64)[of[keep]]), pa.array((size[of] - before)[keep].astype(np.int64)), pa.array(gram[order][keep])],
+                ["node", "root", "apart", "sketch", "size", "left", "gram"],
+            )
+
+    return run
+
+
 def sharing_rare_shingles(placed: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Pairs of nodes of different components that can reach the similarity.
 
     ``placed`` has ``node``, ``root`` and ``apart``, ``sets`` the shingles.  Of
     two sets so similar, the rarest shingles must have one in common; how many
     to look at follows from the size.  Shingles of a passage that very many
-    texts share are never among them, so such texts don't meet.
+    texts share are never among them, so such texts don't meet.  How rare a
+    shingle is follows from a table of fixed size that counts shingles by
+    their first bits: any order finds all pairs as long as all nodes use the
+    same one.  Shingles that only one component has are left out.
     """
-    grams = sets.join(placed, "node").select("node", "root", "apart", F.size("grams").alias("size"), F.explode("grams").alias("gram"))
-    spread = grams.groupBy("gram").agg(F.count("*").alias("n"))
-    rare = F.sort_array(F.collect_list(F.struct("n", "gram")))
-    first = F.col("size") - F.ceil(similarity * F.col("size") - 1e-9).cast("int") + 1
+    crowd = sets.join(placed, "node")
+    spot = F.shiftrightunsigned("gram", 64 - COUNT_BITS).alias("spot")
+    seen = crowd.select(F.explode("grams").alias("gram")).groupBy(spot).agg(F.count("*").alias("n")).toPandas()
+    counts = np.zeros(1 << COUNT_BITS, np.int64)
+    counts[seen["spot"].to_numpy(np.int64)] = seen["n"].to_numpy(np.int64)
     keyed = materialize(
-        grams.join(spread, "gram").groupBy("node", "root", "apart", "size").agg(rare.alias("rare")).join(sets.select("node", "sketch"), "node")
-        .select("node", "root", "apart", "size", "sketch", F.posexplode(F.slice("rare", F.lit(1), first)).alias("before", "r")).where("r.n > 1")
-        .select("node", "root", "apart", "size", "sketch", (F.col("size") - F.col("before")).alias("left"), "r.gram"),
+        crowd.select("node", "root", "apart", "sketch", "grams").mapInArrow(
+            _rarest(counts, similarity), "node long, root long, apart boolean, sketch array<long>, size long, left long, gram long"
+        ),
         "rare-shingles",
     )
+    between = keyed.groupBy("gram").agg(F.min("root").alias("r"), F.max("root").alias("s"), F.bool_or("apart").alias("any")).where("r != s and any")
+    keyed = keyed.join(between, "gram", "left_semi")
     side = lambda s: [F.col(c).alias(f"{c}_{s}") for c in ("root", "size", "sketch", "left")]
     a = keyed.where("apart").select("gram", F.col("node").alias("a"), *side("a"))
     b = keyed.select("gram", F.col("node").alias("b"), *side("b"), F.col("apart").alias("both"))
