@@ -235,7 +235,7 @@ def export_series_partitioned(spark: SparkSession, base: str) -> DataFrame:
         F.year("date").alias("year"),
     )
     path = tables.fresh_path(spark, "series-by-commodity")
-    out.repartition("commodity", "year").write.mode("overwrite").partitionBy("commodity", "year").parquet(path)
+    out.hint("rebalance", F.col("commodity"), F.col("year")).write.mode("overwrite").partitionBy("commodity", "year").parquet(path)
     back = spark.read.parquet(path)
     return back.select("feed_id", "date", "price", "commodity", F.col("year").cast("int"))
 

@@ -6,9 +6,9 @@ which files it loaded.  State lives in a folder:
 
 ``ledger/``
     Append-only Parquet table: one row per loaded file (run, file_id,
-    cutoff, series_path), plus one marker row per run.  A run becomes
-    visible only when its append commits, so a run that stopped midway is
-    simply repeated; it can neither be lost nor counted twice.
+    cutoff, series_path), then one marker row per run.  The files of a run
+    count as loaded only once its marker is there, so a run that stopped
+    midway is simply repeated; it can neither be lost nor counted twice.
 ``series-<run>-<id>/``
     The series after that run; every attempt writes a folder of its own.
 ``quarantine-<run>-<id>/``
@@ -98,7 +98,9 @@ class IncrementalLoader:
         """
         last_run, _ = self._latest()
         run = last_run + 1
-        loaded = self.ledger().where(F.col("file_id").isNotNull()).select("file_id")
+        ledger = self.ledger()
+        committed = ledger.where(F.col("file_id").isNull()).select("series_path")
+        loaded = ledger.where(F.col("file_id").isNotNull()).join(committed, "series_path", "left_semi").select("file_id")
         new_files = (
             files.where(F.col("delivered_at") <= F.lit(cutoff).cast("timestamp"))
             .select("file_id", "feed_id", "delivered_at")
@@ -119,5 +121,6 @@ class IncrementalLoader:
         marker = self.spark.createDataFrame([(run, None, None, series_path)], LEDGER_SCHEMA).withColumn(
             "cutoff", F.lit(cutoff).cast("timestamp")
         )
-        entries.unionByName(marker).coalesce(1).write.mode("append").parquet(self.ledger_path)
+        entries.write.mode("append").parquet(self.ledger_path)
+        marker.write.mode("append").parquet(self.ledger_path)
         return run
