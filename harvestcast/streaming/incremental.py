@@ -93,8 +93,8 @@ class IncrementalLoader:
     def run(self, lines: DataFrame, files: DataFrame, cutoff, stop_before_commit: bool = False) -> int:
         """Load files delivered at or before ``cutoff`` not loaded yet; return the run number.
 
-        ``stop_before_commit`` abandons the run after writing its data but
-        before recording it, as a crash would.
+        ``stop_before_commit`` abandons the run after writing its data and
+        files but before its marker, as a crash would.
         """
         last_run, _ = self._latest()
         run = last_run + 1
@@ -112,8 +112,6 @@ class IncrementalLoader:
         delta = landing.build_daily_series(new_lines, new_files)
         series_path = os.path.join(self.root, f"series-{tag}")
         merge_winners(self.series(), delta).write.parquet(series_path)
-        if stop_before_commit:
-            return run
         entries = new_files.select(
             F.lit(run).cast("bigint").alias("run"), "file_id",
             F.lit(cutoff).cast("timestamp").alias("cutoff"), F.lit(series_path).alias("series_path"),
@@ -122,5 +120,7 @@ class IncrementalLoader:
             "cutoff", F.lit(cutoff).cast("timestamp")
         )
         entries.write.mode("append").parquet(self.ledger_path)
+        if stop_before_commit:
+            return run
         marker.write.mode("append").parquet(self.ledger_path)
         return run
