@@ -172,14 +172,51 @@ def test_language_scores(spark, docs, rows, empty):
     assert ppm.score_texts(empty, learn).count() == 0
 
 
-def test_trie_gives_probabilities_and_strides_change_nothing(docs, monkeypatch):
-    trie = ppm.fit_trie(docs)
-    chance, _, column, _ = trie.tables()
-    assert np.allclose(10.0 ** chance[:, column].astype(float) @ np.ones(256), 1, atol=1e-3)
-    texts = Texts.of(pa.array(["a text to score, " * 30, "", "b"]))
-    whole = trie.score(texts)
-    monkeypatch.setattr(ppm, "STRIDE", 16)
-    assert np.allclose(trie.score(texts), whole, rtol=1e-4)
+def plain_chances(texts):
+    """Chance of a byte after a context, from a count of all contexts in ``texts``."""
+    after = {}
+    for text in texts:
+        data = b"\xff" + text.lower() + b"\xff"
+        for i in range(1, len(data)):
+            for k in range(min(i, ppm.ORDER) + 1):
+                after.setdefault(data[i - k : i], Counter())[data[i]] += 1
+
+    def chance(context, byte):
+        seen, shorter = after.get(context), lambda b: chance(context[1:], b) if context else 1 / 256
+        if not seen:
+            return shorter(byte)
+        total = sum(seen.values())
+        if byte in seen:
+            return (seen[byte] - 0.5) / total
+        return len(seen) / 2 / total / (1 - sum(map(shorter, seen))) * shorter(byte)
+
+    return chance
+
+
+def test_language_scores_know_every_context_however_rare(spark, monkeypatch):
+    rng = random.Random(3)
+    rare = "Quizzical jackdaws vexed 47 nymphs"  # made up; a single text among many has it
+    learned = [*[sentence(rng, 500) for _ in range(150)], rare, "", "ñandú"]
+    held = [rare, f"so {rare}!", "", "b", "über ñandú", sentence(rng, 30)]
+    docs = spark.createDataFrame([(i, t, i < len(learned)) for i, t in enumerate([*learned, *held])], "doc_id long, text string, learn boolean")
+    chance = plain_chances([t.encode() for t in learned])
+    for size in (ppm.GROUP_BYTES, 50_000):
+        monkeypatch.setattr(ppm, "GROUP_BYTES", size)
+        found = by_id(ppm.score_texts(docs, F.col("learn")))
+        for i, text in enumerate(held, len(learned)):
+            data = b"\xff" + text.encode().lower() + b"\xff"
+            expected = sum(math.log10(chance(data[max(0, j - ppm.ORDER) : j], data[j])) for j in range(1, len(data)))
+            assert found[i].score == pytest.approx(expected, rel=1e-5)
+
+
+def test_chances_of_all_bytes_after_a_context_add_up(rows):
+    code, _ = ppm.byte_strings(Texts.of(pa.array([r[1] for r in rows])))
+    context = np.unique(code & np.uint64((1 << 8 * ppm.ORDER) - 1))
+    every = (np.arange(256, dtype=np.uint64)[:, None] << np.uint64(8 * ppm.ORDER) | context).ravel()
+    ones = np.ones(len(code), np.int64)
+    short = ppm.merged(code >> np.uint64(8 * (ppm.ORDER - ppm.SHORT)), ones)
+    chance = ppm.log_chances(*ppm.merged(np.concatenate([code, every]), np.concatenate([ones, np.zeros(len(every), np.int64)])), *short)
+    assert np.allclose((10.0 ** chance.astype(float)).reshape(256, -1).sum(0), 1, atol=1e-3)
 
 
 def test_leaks_are_found_in_any_order(spark, docs, empty):
