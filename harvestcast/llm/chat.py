@@ -94,10 +94,13 @@ def _digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     current, done = None, []
 
     def close() -> None:
-        done.append((current[0], current[1], current[2].hexdigest(), current[3], current[4].hexdigest(), current[5]))
+        done.append((current[0][1] if current[0][0] else None, current[1], current[2].hexdigest(), current[3], current[4].hexdigest(), current[5]))
+
+    def closed() -> pd.DataFrame:
+        return pd.DataFrame(done, columns=names).assign(conv_id=pd.array([row[0] for row in done], "Int64"))
 
     for batch in batches:
-        for conv, formatted, start, stop in zip(batch.conv_id, batch.formatted, batch.loss_start, batch.loss_stop, strict=True):
+        for *conv, formatted, start, stop in zip(batch.named, batch.conv_id, batch.formatted, batch.loss_start, batch.loss_stop, strict=True):
             if current is None or current[0] != conv:
                 if current is not None:
                     close()
@@ -109,24 +112,26 @@ def _digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             current[3] += len(learned)
             current[4].update(learned.encode())
             current[5] += len(formatted)
-        yield pd.DataFrame(done, columns=names)
+        yield closed()
         done = []
     if current is not None:
         close()
-        yield pd.DataFrame(done, columns=names)
+        yield closed()
 
 
 def conversation_digests(rendered: DataFrame) -> DataFrame:
     """Counts and SHA-256 digests per conversation, read back from its rendered rows.
 
     Rows stream through in order and only digests are held, so a conversation
-    of any length takes a fixed amount of memory.
+    of any length takes a fixed amount of memory.  Rows without a ``conv_id``
+    are a conversation of their own.
     """
     ship_package(rendered.sparkSession)
     return (
-        rendered.where("conv_id is not null")
-        .repartition("conv_id")
-        .sortWithinPartitions("conv_id", "turn", "variant")
+        rendered.withColumn("named", F.col("conv_id").isNotNull())
+        .withColumn("conv_id", F.coalesce("conv_id", F.lit(0)))
+        .repartition("named", "conv_id")
+        .sortWithinPartitions("named", "conv_id", "turn", "variant")
         .mapInPandas(
             _digests,
             "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long",

@@ -292,6 +292,15 @@ def test_events_fold_and_rendering_can_be_undone(spark):
     assert digest[2].turns_sha256 == hashlib.sha256(b"assistant\nhello\ntool\nname\\\ny\n").hexdigest() and digest[3].n_turns == 1
 
 
+def test_messages_without_a_conversation_are_one_of_their_own(spark):
+    wide = 2**60 + 1
+    made_up = [(None, 0, "user", "hi"), (None, 1, "assistant", "hello"), (0, 0, "user", "a"), (wide, 0, "user", "b")]
+    log = spark.createDataFrame([(c, t, 0, 0, "message", role, text) for c, t, role, text in made_up], "conv_id long, turn long, variant int, seq int, kind string, role string, text string")
+    found = {r.conv_id: r for r in chat.conversation_digests(chat.render(chat.fold_events(log)).coalesce(1)).collect()}
+    assert {c: r.n_turns for c, r in found.items()} == {None: 2, 0: 1, wide: 1}
+    assert found[None].turns_sha256 == hashlib.sha256(b"user\nhi\nassistant\nhello\n").hexdigest()
+
+
 def test_token_counts_follow_edits(spark, docs, rows, empty, monkeypatch):
     path = token_counts.default_tokenizer()
     with open(path, "rb") as f:
