@@ -4,6 +4,8 @@ A text is cut into leaves at places where no token can cross: between a
 visible character and the white space after it.  A tree over the leaves sums
 characters and tokens.  An edit replaces the leaves that it touches, together
 with neighbours whose border it disturbed, and only these are encoded again.
+The sizes and token counts of the leaves are kept beside the text, so that a
+later batch of edits starts from them.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ import base64
 import os
 import re
 from functools import lru_cache
+from itertools import accumulate
 
 import pandas as pd
 import tiktoken
@@ -34,20 +37,30 @@ def encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("text", pat_str=PATTERN, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={})
 
 
+def cut(text: str) -> list[str]:
+    """The leaves of a text."""
+    cuts, at = [0], LEAF
+    while at < len(text) and (border := BORDER.search(text, at)):
+        cuts.append(border.start())
+        at = border.start() + LEAF
+    return [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)], strict=True)]
+
+
 class TokenTree:
     """Leaves of a text under a tree of sums: node ``i`` has the children ``2 i`` and ``2 i + 1``."""
 
-    def __init__(self, text: str, count):
+    def __init__(self, text: str, count, known: list[tuple[int, int]] | None = None):
+        """``known`` has the characters and tokens of each leaf, as ``sizes`` gave them for this text."""
         self.count, self.encoded = count, 0
-        cuts, at = [0], LEAF
-        while at < len(text) and (border := BORDER.search(text, at)):
-            cuts.append(border.start())
-            at = border.start() + LEAF
-        self.leaves = [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)], strict=True)]
+        if known:
+            ends = list(accumulate(chars for chars, _ in known))
+            self.leaves = [text[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)]
+        else:
+            self.leaves = cut(text)
         self.width = 1 << (len(self.leaves) - 1).bit_length()
         self.chars, self.tokens = [0] * (2 * self.width), [0] * (2 * self.width)
         for i, leaf in enumerate(self.leaves):
-            self.chars[self.width + i], self.tokens[self.width + i] = len(leaf), self._encode(leaf)
+            self.chars[self.width + i], self.tokens[self.width + i] = len(leaf), known[i][1] if known else self._encode(leaf)
         for i in range(self.width - 1, 0, -1):
             self._sum(i)
 
@@ -104,17 +117,31 @@ class TokenTree:
     def text(self) -> str:
         return "".join(self.leaves)
 
+    def sizes(self) -> list[tuple[int, int]]:
+        """Characters and tokens of each leaf; leaves that edits made long are cut first."""
+        out = []
+        for i, leaf in enumerate(self.leaves, self.width):
+            pieces = cut(leaf) if len(leaf) > 2 * LEAF else [leaf]
+            if len(pieces) > 1:
+                out += [(len(piece), self._encode(piece)) for piece in pieces]
+            elif leaf:
+                out.append((len(leaf), self.tokens[i]))
+        return out
 
-def count_tokens(docs: DataFrame, edits: DataFrame, tokenizer: str) -> DataFrame:
-    """Token counts of every document before and after its edits.
+
+def edit_texts(docs: DataFrame, edits: DataFrame, tokenizer: str) -> DataFrame:
+    """Apply a batch of edits to every document and follow its token count.
 
     ``edits`` has ``doc_id``, ``seq``, ``start``, ``stop`` and ``text``: in the
     order of ``seq``, the characters from ``start`` to ``stop`` of the text as
     it is by then are replaced by ``text``.  ``tokenizer`` is a rank file.
-    Returns per row of ``docs``: ``doc_id``, ``n_tokens_before``, ``n_tokens``,
-    ``n_chars`` after the edits, and ``n_chars_encoded`` again for them.  Null
-    texts count as empty; edits without a document, or with a null place, are
-    left out; a repeated row gets the same edits.
+    Returns per row of ``docs``: ``doc_id``, the new ``text``, ``leaf_chars``
+    and ``leaf_tokens``, ``n_tokens_before``, ``n_tokens``, ``n_chars`` after
+    the edits, and ``n_chars_encoded`` for all of this.  Store the result and
+    give it as ``docs`` with the next batch: rows that have leaves are encoded
+    only where edits touch them, the others once in full.  Null texts count as
+    empty; edits without a document, or with a null place, are left out; a
+    repeated row gets the same edits.
     """
     ship_package(docs.sparkSession)
     with open(tokenizer, "rb") as f:
@@ -124,23 +151,31 @@ def count_tokens(docs: DataFrame, edits: DataFrame, tokenizer: str) -> DataFrame
         .groupBy(F.col("doc_id").alias("of"))
         .agg(F.sort_array(F.collect_list(F.struct("seq", F.col("start").cast("long").alias("start"), F.col("stop").cast("long").alias("stop"), F.coalesce("text", F.lit("")).alias("text")))).alias("edits"))
     )
+    names = ["text", "leaf_chars", "leaf_tokens", "n_tokens_before", "n_tokens", "n_chars", "n_chars_encoded"]
 
-    @F.pandas_udf("n_tokens_before long, n_tokens long, n_chars long, n_chars_encoded long")
-    def counts(text: pd.Series, edits: pd.Series) -> pd.DataFrame:
-        known = encoding(ranks.value)
+    @F.pandas_udf("text string, leaf_chars array<int>, leaf_tokens array<int>, n_tokens_before long, n_tokens long, n_chars long, n_chars_encoded long")
+    def followed(text: pd.Series, edits: pd.Series, chars: pd.Series, tokens: pd.Series) -> pd.DataFrame:
+        ranked = encoding(ranks.value)
 
-        def one(t: str, changes) -> tuple[int, int, int, int]:
-            tree = TokenTree(t, lambda leaf: len(known.encode_ordinary(leaf)))
-            before, tree.encoded = tree.tokens[1], 0
+        def one(t: str, changes, chars, tokens) -> tuple:
+            known = None if chars is None or tokens is None else list(zip(map(int, chars), map(int, tokens), strict=True))
+            tree = TokenTree(t, lambda leaf: len(ranked.encode_ordinary(leaf)), known)
+            before = tree.tokens[1]
             for e in changes if changes is not None else ():
                 tree.edit(e["start"], e["stop"], e["text"])
-            return before, tree.tokens[1], tree.chars[1], tree.encoded
+            sizes = tree.sizes()
+            return tree.text(), [c for c, _ in sizes], [n for _, n in sizes], before, tree.tokens[1], tree.chars[1], tree.encoded
 
-        names = ["n_tokens_before", "n_tokens", "n_chars", "n_chars_encoded"]
-        return pd.DataFrame([one(t, e) for t, e in zip(text, edits, strict=True)], columns=names)
+        return pd.DataFrame([one(*row) for row in zip(text, edits, chars, tokens, strict=True)], columns=names)
 
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return rows.join(own, F.col("doc_id") == F.col("of"), "left").withColumn("c", counts("text", "edits")).select("doc_id", "c.*")
+    leaves = [F.col(c) if c in docs.columns else F.lit(None).cast("array<int>").alias(c) for c in ("leaf_chars", "leaf_tokens")]
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), *leaves)
+    return rows.join(own, F.col("doc_id") == F.col("of"), "left").withColumn("c", followed("text", "edits", "leaf_chars", "leaf_tokens")).select("doc_id", "c.*")
+
+
+def count_tokens(docs: DataFrame, edits: DataFrame, tokenizer: str) -> DataFrame:
+    """The counts of ``edit_texts`` alone, for a batch that no other follows."""
+    return edit_texts(docs, edits, tokenizer).select("doc_id", "n_tokens_before", "n_tokens", "n_chars", "n_chars_encoded")
 
 
 def default_tokenizer() -> str:

@@ -323,6 +323,22 @@ def test_token_counts_follow_edits(spark, docs, rows, empty, monkeypatch):
     assert found[0].n_tokens == count(rows[0][1][:3] + "new " + rows[0][1][9:])
 
 
+def test_later_edits_start_from_stored_leaves(spark):
+    path = token_counts.default_tokenizer()
+    with open(path, "rb") as f:
+        known = token_counts.encoding(f.read())
+    text = sentence(random.Random(4), 4000)
+    docs = spark.createDataFrame([(1, text), (2, ""), (3, None)], "doc_id long, text string")
+    edit = lambda *rows: spark.createDataFrame(rows, "doc_id long, seq int, start long, stop long, text string")
+    first = token_counts.edit_texts(docs, edit((1, 0, 5000, 5003, "new " * 900), (2, 0, 0, 0, "a b")), path).localCheckpoint()
+    second = by_id(token_counts.edit_texts(first, edit((1, 0, 6000, 6009, "x"), (3, 0, 0, 0, "c")), path))
+    after = text[:5000] + "new " * 900 + text[5003:]
+    after = after[:6000] + "x" + after[6009:]
+    assert by_id(first)[1].n_chars_encoded >= len(text) and second[1].n_chars_encoded < 5 * token_counts.LEAF
+    assert [second[i].text for i in (1, 2, 3)] == [after, "a b", "c"]
+    assert all(r.n_tokens == len(known.encode_ordinary(r.text)) == sum(r.leaf_tokens) for r in second.values())
+
+
 def test_pipeline_stages_take_odd_rows(spark, data_dir, docs, empty):
     base = os.path.join(data_dir, "sf0.001")
     for start in (docs, empty):
