@@ -18,6 +18,10 @@ Because every file is loaded by exactly one committed run, the upsert of a
 run can merge the previous winner of each (feed, date) with the new files'
 rows and add the new files to ``n_files`` without rescanning history.  The
 result equals a one-shot build over all files, whatever the cutoffs.
+
+A file that has lines but is missing from the manifest is loaded by the first
+run that sees it, without a delivery time, so it loses to any delivered file.
+It keeps that rank if the manifest lists it later.
 """
 
 from __future__ import annotations
@@ -101,9 +105,15 @@ class IncrementalLoader:
         ledger = self.ledger()
         committed = ledger.where(F.col("file_id").isNull()).select("series_path")
         loaded = ledger.where(F.col("file_id").isNotNull()).join(committed, "series_path", "left_semi").select("file_id")
+        unlisted = (
+            lines.where(F.col("file_id").isNotNull()).select("file_id").distinct()
+            .join(files, "file_id", "left_anti")
+            .select("file_id", F.lit(None).cast("timestamp").alias("delivered_at"))
+        )
         new_files = (
             files.where(F.col("delivered_at") <= F.lit(cutoff).cast("timestamp"))
-            .select("file_id", "feed_id", "delivered_at")
+            .select("file_id", "delivered_at")
+            .union(unlisted)
             .join(loaded, "file_id", "left_anti")
         )
         new_lines = lines.join(new_files.select("file_id"), "file_id", "left_semi")

@@ -122,6 +122,19 @@ def test_incremental_load_survives_a_stop(spark, data_dir):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_incremental_load_takes_files_missing_from_the_manifest(spark, data_dir):
+    base = os.path.join(data_dir, "odd")
+    lines, files = jobs._lines(spark, base), jobs._files(spark, base).where("file_id % 3 != 0")
+    want = landing.build_daily_series(lines, files)
+    lo, hi = files.agg(F.min("delivered_at"), F.max("delivered_at")).first()
+    loader = IncrementalLoader(spark, tables.fresh_path(spark, "incremental-test"))
+    for cut in (lo + (hi - lo) * 0.5, hi):
+        loader.run(lines, files, cut)
+    got = loader.series()
+    assert want.where("delivered_at is null").count() > 0
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
 def test_approximate_counts_within_bounds(spark, data_dir):
     base = os.path.join(data_dir, "odd")
     valid = landing.mark_lines(jobs._lines(spark, base)).where("valid")
