@@ -11,7 +11,6 @@ then carry the finished counts back to the documents.
 
 from __future__ import annotations
 
-import base64
 import hashlib
 import json
 import os
@@ -35,6 +34,7 @@ SPAN = 8192
 """Most documents in a block; a plain bitmap has a bit for each."""
 PLAIN = SPAN // 8
 BLOCK = 8 << 20
+SALTS = 16
 
 
 def byte_level() -> dict[str, int]:
@@ -199,5 +199,88 @@ def set_bits(bitmap: Column) -> Column:
 
 def pair_counts(links: DataFrame) -> DataFrame:
     """Per linked pair of ids (``a``, ``b``): ``n_docs``, ``n_links`` and ``best``, whether no other ``a`` has more links with this ``b``."""
-    more = F.aggregate(F.transform("planes", lambda p, k: F.shiftleft(F.lit(1).cast("long"), k) * set_bits(p)) if False else F.col("planes"), F.lit(0).cast("long"), lambda s, p: s)
-    return links.where("a is not null").withColumn("more", more)
+    more = F.aggregate(F.transform("planes", lambda p, k: F.pow(F.lit(2), k).cast("long") * set_bits(p)), F.lit(0).cast("long"), lambda s, p: s + p)
+    counts = (
+        links.where("a is not null")
+        .groupBy("a", "b")
+        .agg(F.sum(set_bits(F.col("docs"))).alias("n_docs"), F.sum(set_bits(F.col("docs")) + more).alias("n_links"))
+    )
+    most = counts.groupBy(F.col("b").alias("of_b")).agg(F.max("n_links").alias("most"))
+    return counts.join(most, F.col("b") == F.col("of_b")).select("a", "b", "n_docs", "n_links", (F.col("n_links") == F.col("most")).alias("best"))
+
+
+def _scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per document of each block, which arrive one after another, the links that are best and the sum of all links' counts."""
+    block, best, total = None, np.zeros(SPAN, np.int64), np.zeros(SPAN, np.int64)
+
+    def finished() -> pa.RecordBatch:
+        place = np.flatnonzero(total)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.full(len(place), block, np.int64)), pa.array(place.astype(np.int32)), pa.array(best[place]), pa.array(total[place])],
+            ["block", "place", "n_best", "count_sum"],
+        )
+
+    for batch in batches:
+        of = batch.column("block").to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(of)) + 1), len(of)] if len(of) else [0]
+        for first, last in zip(cuts, cuts[1:], strict=False):
+            if of[first] != block:
+                if block is not None:
+                    yield finished()
+                block, best, total = of[first], np.zeros(SPAN, np.int64), np.zeros(SPAN, np.int64)
+            part = batch.slice(first, last - first)
+            n, is_best = part.column("n_links").to_numpy(), part.column("best").to_numpy(zero_copy_only=False).astype(np.int64)
+            planes = part.column("planes")
+            sizes = planes.value_lengths().to_numpy()
+            digit = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            for bitmaps, row, times in (
+                (part.column("docs"), np.arange(len(n)), np.ones(len(n), np.int64)),
+                (planes.flatten(), np.repeat(np.arange(len(n)), sizes), 1 << digit),
+            ):
+                which, doc = unpack(bitmaps)
+                np.add.at(total, doc, (n[row] * times)[which])
+                np.add.at(best, doc, (is_best[row] * times)[which])
+    if block is not None:
+        yield finished()
+
+
+def document_scores(links: DataFrame, counts: DataFrame) -> DataFrame:
+    """Per row of the encoded table: its counts, ``n_best`` and ``count_sum``.
+
+    Frequent pairs occur in every block, so each pair's rows are spread over ``SALTS`` keys.
+    """
+    salts = F.explode(F.array(*map(F.lit, range(SALTS)))).alias("salt")
+    rows = links.where("a is not null").select("block", "a", "b", "docs", "planes", F.pmod(F.hash("block"), F.lit(SALTS)).alias("salt"))
+    scored = (
+        rows.join(counts.select("a", "b", "n_links", "best", salts), ["a", "b", "salt"])
+        .select("block", "docs", "planes", "n_links", "best")
+        .repartition("block")
+        .sortWithinPartitions("block")
+        .mapInArrow(_scores, "block long, place int, n_best long, count_sum long")
+    )
+    zero = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_best", "count_sum")]
+    return (
+        links.where("a is null").drop("a", "b", "docs", "planes").join(scored, ["block", "place"], "left")
+        .select("doc_id", "n_a", "n_b", "n_groups", "n_links", *zero, "groups", "groups_sha256")
+    )
+
+
+def align_tokens(docs: DataFrame, first: str, second: str, keep_groups: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Which tokens of two vocabularies stand for each other, over a whole corpus and in each document.
+
+    ``docs`` has ``doc_id`` and ``text``; other columns are not read.  Returns
+    the linked pairs with their counts, and one row per row of ``docs``.  A
+    text that is null, empty, or not spelled byte by byte by both vocabularies
+    has no tokens: its counts are zero.  A repeated row counts again; an empty
+    table gives two empty tables.
+    """
+    links = link_tokens(docs, first, second, keep_groups)
+    counts = materialize(pair_counts(links), "token-pairs")
+    return counts, document_scores(links, counts)
+
+
+def linked_documents(spark: SparkSession, base: str) -> DataFrame:
+    """How two public vocabularies cut all documents, and how usual each document's cuts are."""
+    folder = os.environ["TOKENIZER_DIR"]
+    files = [os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return align_tokens(read_table(spark, base, "documents"), *files, keep_groups=False)[1].drop("groups")
