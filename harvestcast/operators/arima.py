@@ -199,6 +199,12 @@ def fit_observed_row(head: np.ndarray, cross: np.ndarray, m: int) -> np.ndarray:
     return pacf_to_phi(np.tanh(u))[0]
 
 
+def noise_variance(phi: np.ndarray, head: np.ndarray, cross: np.ndarray, m: int) -> float:
+    """The most likely variance of the noise, given φ."""
+    c = np.append(1.0, -phi)
+    return float((head @ np.linalg.solve(stationary_cov(phi)[0], head) + c @ cross @ c) / m)
+
+
 # ---------------------------------------------------------------------------
 # Observed (gap-dropped) fit: Spark sufficient statistics + per-row solve
 # ---------------------------------------------------------------------------
@@ -242,6 +248,7 @@ def _solve_observed_batches(batches, keys: list[str], p: int):
         n = len(pdf)
         status = np.empty(n, dtype=object)
         phis = np.full((n, p), np.nan)
+        noise = np.full(n, np.nan)
         for r in range(n):
             n_obs = int(pdf["n_obs"].iat[r])
             d_min, d_max = pdf["d_min"].iat[r], pdf["d_max"].iat[r]
@@ -263,11 +270,13 @@ def _solve_observed_batches(batches, keys: list[str], p: int):
             if np.all(np.isfinite(phi)):
                 status[r] = "ok"
                 phis[r] = phi
+                noise[r] = noise_variance(phi, head, cross, n_obs - 1)
             else:
                 status[r] = "failed"
         out["status"] = status
         for i in range(p):
             out[f"phi{i + 1}"] = phis[:, i]
+        out["noise"] = noise
         yield pd.DataFrame(out)
 
 
@@ -276,8 +285,9 @@ def fit_observed(priced: DataFrame, keys: list[str] | None = None, p: int = P_OR
 
     ``priced`` has the series keys, ``date`` and a non-null ``price``.  Returns
     keys, n_obs, status ('ok', 'too_few' when n < 11, 'singular' when all
-    differences are equal, 'failed' when no finite fit was found), phi1..phip (null unless 'ok'), last_date,
-    last_price and last_diffs [d_n, …, d_{n−p+1}] (null when n ≤ p).
+    differences are equal, 'failed' when no finite fit was found), phi1..phip
+    and noise, the variance of e (null unless 'ok'), last_date, last_price and
+    last_diffs [d_n, …, d_{n−p+1}] (null when n ≤ p).
     """
     keys = keys or ["feed_id"]
     stats = observed_statistics(priced, keys, p)
@@ -285,7 +295,7 @@ def fit_observed(priced: DataFrame, keys: list[str] | None = None, p: int = P_OR
     key_types = ", ".join(f"{k} {types[k]}" for k in keys)
     schema = (
         f"{key_types}, n_obs bigint, last_date date, last_price double, tail array<double>, status string, "
-        + ", ".join(f"phi{i} double" for i in range(1, p + 1))
+        + ", ".join(f"phi{i} double" for i in range(1, p + 1)) + ", noise double"
     )
     ship_package(stats.sparkSession)
     solve_in = stats.repartition(task_slots(stats.sparkSession), *keys)
@@ -296,6 +306,7 @@ def fit_observed(priced: DataFrame, keys: list[str] | None = None, p: int = P_OR
         F.col("n_obs").cast("bigint"),
         "status",
         *phis,
+        F.when(F.col("status") == "ok", F.col("noise")).alias("noise"),
         "last_date",
         "last_price",
         F.when(F.col("n_obs") > p, F.col("tail")).alias("last_diffs"),
@@ -335,6 +346,22 @@ def forecast_observed(models: DataFrame, keys: list[str] | None = None, horizon:
     )
 
 
+def forecast_deviations(models: DataFrame, keys: list[str] | None = None, horizon: int = HORIZON, p: int = P_ORDER) -> DataFrame:
+    """Standard deviation (``sd``) of the price at each step ahead, under the fitted model.
+
+    What one unit of noise does to all later prices is the forecast of a
+    series that jumps from 0 to 1.  The noise of each step adds the squares of
+    its effects up to the step that is forecast.
+    """
+    keys = keys or ["feed_id"]
+    jump = F.array(F.lit(1.0), *[F.lit(0.0)] * (p - 1))
+    effects = forecast_observed(models.withColumn("last_price", F.lit(1.0)).withColumn("last_diffs", jump), keys, horizon, p)
+    noise = models.where("status = 'ok'").select(*keys, "noise")
+    before = Window.partitionBy(*keys).orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
+    square = F.col("forecast") * F.col("forecast")
+    return effects.join(noise, keys).select(*keys, "step", F.sqrt(F.col("noise") * (1 + F.coalesce(F.sum(square).over(before), F.lit(0.0)))).alias("sd"))
+
+
 # ---------------------------------------------------------------------------
 # Calendar fit: Kalman filter with missing days
 # ---------------------------------------------------------------------------

@@ -101,3 +101,20 @@ def number_series(df: DataFrame, name: str, value: str, order: str = "date") ->
         "date",
         F.col(value).cast("double").alias("value"),
     )
+
+
+RANGES = {80: 1.2816, 95: 1.96}
+"""Deviations on both sides of a forecast within which a normal price falls that many times in a hundred."""
+
+
+def range_coverage(pairs: DataFrame) -> DataFrame:
+    """Per step ahead and level: forecasts (``n``), prices within their range (``covered``) and their ``share``.
+
+    ``pairs`` has ``ordinal`` (the step), ``actual``, ``forecast`` and ``sd``.
+    """
+    levels = F.array(*[F.struct(F.lit(level).alias("level"), F.lit(wide).alias("wide")) for level, wide in RANGES.items()])
+    inside = F.abs(F.col("actual") - F.col("forecast")) <= F.col("range.wide") * F.col("sd")
+    counts = pairs.withColumn("range", F.explode(levels)).groupBy(F.col("ordinal").alias("step"), "range.level").agg(
+        F.count("*").alias("n"), F.count_if(inside).alias("covered")
+    )
+    return counts.withColumn("share", F.col("covered") / F.col("n"))

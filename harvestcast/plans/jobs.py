@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from harvestcast.functions.parsing import clean_label, load_stamp, split_label
-from harvestcast.operators import arima, evaluate, forest, landing, linear, prepare, series, svr
+from harvestcast.operators import arima, arima_orders, evaluate, forest, landing, linear, pooled, prepare, price_index, series, svr
 from harvestcast.sources import tables
 
 HOLDOUT = 30
@@ -226,6 +226,11 @@ def top_trending_feeds(spark: SparkSession, base: str) -> DataFrame:
     return series.top_trending_feeds(_feeds(spark, base), _merged(spark, base))
 
 
+def commodity_index(spark: SparkSession, base: str) -> DataFrame:
+    """One daily price index per commodity over all its feeds."""
+    return price_index.commodity_index(_feeds(spark, base), _merged(spark, base))
+
+
 def export_series_partitioned(spark: SparkSession, base: str) -> DataFrame:
     """Write the merged series in folders by commodity and year; read them back."""
     labels = _feeds(spark, base).select("feed_id", clean_label("commodity").alias("commodity"))
@@ -370,6 +375,13 @@ def random_forest_eval(spark: SparkSession, base: str) -> DataFrame:
     return random_forest_eval_on(sets)
 
 
+def pooled_forest_eval(spark: SparkSession, base: str) -> DataFrame:
+    """Score one forest, trained on the price changes of all feeds, on each feed's latest prices."""
+    rows = prepare.time_holdout_split(_prepared(spark, base))
+    changes = tables.materialize(pooled.scaled_changes(rows), "scaled-changes")
+    return pooled.next_price_errors(changes, pooled.fit_pooled_forest(changes))
+
+
 def forest_importance(spark: SparkSession, base: str) -> DataFrame:
     return _forests(_prepared(spark, base)).select("feed_id", F.lit("idx").alias("feature"), "importance")
 
@@ -409,18 +421,24 @@ def _priced_clean(spark: SparkSession, base: str) -> DataFrame:
 
 
 def arima_fit_observed(spark: SparkSession, base: str) -> DataFrame:
-    return arima.fit_observed(_priced_clean(spark, base))
+    return arima.fit_observed(_priced_clean(spark, base)).drop("noise")
 
 
 def arima_forecast_observed(spark: SparkSession, base: str) -> DataFrame:
     return arima.forecast_observed(arima_fit_observed(spark, base))
 
 
+def arima_order_selection(spark: SparkSession, base: str) -> DataFrame:
+    """How many lags each feed's price changes need, by Akaike's criterion."""
+    return arima_orders.select_orders(_priced_clean(spark, base))
+
+
 def _holdout_pairs(priced: DataFrame, keys_k: list[int] | None = None, min_obs: int = MIN_HOLDOUT_OBS,
-                   horizon: int = HOLDOUT) -> DataFrame:
+                   horizon: int = HOLDOUT, deviations: bool = False) -> DataFrame:
     """Fit on all but the last ``horizon·k`` observations and pair forecasts.
 
-    Returns feed_id, k, origin_date, ordinal, date, actual, forecast.  ``k``
+    Returns feed_id, k, origin_date, ordinal, date, actual, forecast and, if
+    ``deviations``, the forecast's standard deviation ``sd``.  ``k``
     ranges over ``keys_k`` (default [1]); each fold's fit is an independent
     series keyed by (feed_id, k).
     """
@@ -441,6 +459,8 @@ def _holdout_pairs(priced: DataFrame, keys_k: list[int] | None = None, min_obs:
     )
     fits = arima.fit_observed(train, ["feed_id", "k"])
     fc = arima.forecast_observed(fits, ["feed_id", "k"], horizon)
+    if deviations:
+        fc = fc.join(arima.forecast_deviations(fits, ["feed_id", "k"], horizon), ["feed_id", "k", "step"])
     origin = fits.select("feed_id", "k", F.col("last_date").alias("origin_date"))
     return test.join(fc.withColumnRenamed("step", "ordinal").drop("date"), ["feed_id", "k", "ordinal"]).join(
         origin, ["feed_id", "k"]
@@ -483,15 +503,25 @@ def forecast_score_history_tail(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def rolling_origin_backtest(spark: SparkSession, base: str) -> DataFrame:
-    pairs = _holdout_pairs(
+def _backtest_pairs(spark: SparkSession, base: str, deviations: bool = False) -> DataFrame:
+    """Forecasts from five successive origins beside the prices that followed."""
+    return _holdout_pairs(
         _priced_clean(spark, base), list(range(1, BACKTEST_FOLDS + 1)),
-        min_obs=BACKTEST_FOLDS * HOLDOUT + 11,
+        min_obs=BACKTEST_FOLDS * HOLDOUT + 11, deviations=deviations,
     )
+
+
+def rolling_origin_backtest(spark: SparkSession, base: str) -> DataFrame:
+    pairs = _backtest_pairs(spark, base)
     m = evaluate.error_metrics(pairs, ["feed_id", "k", "origin_date"], actual="actual", prediction="forecast")
     return m.select("feed_id", F.col("k").cast("int"), "origin_date", "n", "mae", "rmse")
 
 
+def forecast_range_calibration(spark: SparkSession, base: str) -> DataFrame:
+    """How often prices fall into the forecasts' 80% and 95% ranges, per step ahead."""
+    return evaluate.range_coverage(_backtest_pairs(spark, base, deviations=True))
+
+
 def forecast_realized_error(spark: SparkSession, base: str) -> DataFrame:
     """Forecasts from the loaded history against prices delivered afterwards."""
     fc = arima_forecast_observed(spark, base)
