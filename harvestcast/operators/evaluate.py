@@ -44,15 +44,6 @@ def with_labels(df: DataFrame, **labels: str) -> DataFrame:
     return df.select(*[F.lit(v).alias(k) for k, v in labels.items()], "*")
 
 
-def leaderboard(*boards: DataFrame) -> DataFrame:
-    """Stack metric rows of several models into one leaderboard."""
-    out = None
-    for b in boards:
-        b = b.select(*LEADERBOARD_COLUMNS)
-        out = b if out is None else out.unionByName(b)
-    return out
-
-
 def error_chart_table(board: DataFrame) -> DataFrame:
     """Two rows per leaderboard row: metric 'mae' and metric 'rmse'."""
     return board.select("feed_id", "model", "eval_set", "mae", "rmse").unpivot(

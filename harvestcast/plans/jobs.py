@@ -9,6 +9,8 @@ under the session's shared work folder and returns what it reads back.
 from __future__ import annotations
 
 import os
+from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from pyspark.sql.window import Window
 
 from harvestcast.functions.parsing import clean_label, load_stamp, split_label
 from harvestcast.operators import arima, arima_orders, evaluate, forest, landing, linear, pooled, prepare, price_index, series, svr
-from harvestcast.sources import tables
+from harvestcast.sources import csv_files, tables
 
 HOLDOUT = 30
 MIN_HOLDOUT_OBS = 41
@@ -61,21 +63,30 @@ def _prepared(spark: SparkSession, base: str) -> DataFrame:
     return prepare.prepare_train_test(_clean(spark, base))
 
 
+def _stored(df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Replace the price desk's table ``name`` by ``df``; later jobs read it as ``price_desk.<name>``."""
+    return tables.store_table(df, PRICE_DATABASE, name, partition_by)
+
+
 # ---------------------------------------------------------------------------
 # Landing and loading
 # ---------------------------------------------------------------------------
 
 def build_daily_series(spark: SparkSession, base: str) -> DataFrame:
-    """One current price per feed and day, latest delivery winning."""
-    return _daily(spark, base)
+    """One current price per feed and day, latest delivery winning; stores it and the lines that can't be read."""
+    _stored(landing.quarantine_bad_lines(_lines(spark, base)), "quarantined_lines")
+    return _stored(_daily(spark, base), "daily_series")
 
 
 def validate_deliveries(spark: SparkSession, base: str) -> DataFrame:
-    return landing.validate_deliveries(_files(spark, base), _lines(spark, base))
+    """Check every delivered file and store the report."""
+    return _stored(landing.validate_deliveries(_files(spark, base), _lines(spark, base)), "delivery_report")
 
 
 def quarantine_bad_lines(spark: SparkSession, base: str) -> DataFrame:
-    return landing.quarantine_bad_lines(_lines(spark, base))
+    """Store valid lines in one table and the others, which are returned, in another."""
+    _stored(landing.clean_lines(_lines(spark, base)), "clean_lines")
+    return _stored(landing.quarantine_bad_lines(_lines(spark, base)), "quarantined_lines")
 
 
 def detect_resent_files(spark: SparkSession, base: str) -> DataFrame:
@@ -149,7 +160,21 @@ def load_price_table(spark: SparkSession, base: str) -> DataFrame:
     """
     table = store_price_table(spark, base)
     tables.compact_table(spark, table)
-    tables.table_detail(spark, table).collect()
+    _stored(tables.table_detail(spark, table), "loaded_prices_detail")
+    return spark.table(table)
+
+
+def load_csv_files(spark: SparkSession, folder: str, run_time: datetime | None = None) -> DataFrame:
+    """Load the delivered CSV files under ``folder`` into the named price table, compact it and store its details.
+
+    ``date_load_hour`` is ``run_time`` (now, by default) less three hours.  The
+    table replaces any earlier one of its name, columns included.
+    """
+    table, location = _price_table(spark)
+    stamp = load_stamp(F.lit(run_time or datetime.now()).cast("timestamp"))
+    tables.overwrite_table(csv_files.read_price_files(spark, folder).withColumn("date_load_hour", stamp), table, location)
+    tables.compact_table(spark, table)
+    _stored(tables.table_detail(spark, table), "loaded_prices_detail")
     return spark.table(table)
 
 
@@ -182,10 +207,7 @@ def history_duplicates(spark: SparkSession, base: str) -> DataFrame:
 
 def merge_into_history(spark: SparkSession, base: str) -> DataFrame:
     """Upsert the delivered series into the stored price table and return it."""
-    merged = _merged(spark, base)
-    path = tables.fresh_path(spark, "merged-prices")
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return _stored(_merged(spark, base), "current_prices")
 
 
 def history_restatements(spark: SparkSession, base: str) -> DataFrame:
@@ -239,9 +261,8 @@ def export_series_partitioned(spark: SparkSession, base: str) -> DataFrame:
         F.coalesce("commodity", F.lit("unknown")).alias("commodity"),
         F.year("date").alias("year"),
     )
-    path = tables.fresh_path(spark, "series-by-commodity")
-    out.hint("rebalance", F.col("commodity"), F.col("year")).write.mode("overwrite").partitionBy("commodity", "year").parquet(path)
-    back = spark.read.parquet(path)
+    spread = out.hint("rebalance", F.col("commodity"), F.col("year"))
+    back = _stored(spread, "series_by_commodity", ("commodity", "year"))
     return back.select("feed_id", "date", "price", "commodity", F.col("year").cast("int"))
 
 
@@ -250,11 +271,8 @@ def export_series_partitioned(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def write_train_test(spark: SparkSession, prepared: DataFrame) -> DataFrame:
-    """Write prepared rows as Parquet folders by split and read them back."""
-    path = tables.fresh_path(spark, "train-test")
-    prepared.write.mode("overwrite").partitionBy("split").parquet(path)
-    back = spark.read.parquet(path)
-    return back.select("feed_id", "date", "idx", "price", "split", "features")
+    """Store prepared rows as a table with a folder per split and read it back."""
+    return _stored(prepared, "train_test", ("split",)).select("feed_id", "date", "idx", "price", "split", "features")
 
 
 def prepare_train_test(spark: SparkSession, base: str) -> DataFrame:
@@ -336,9 +354,8 @@ def linear_regression_eval(spark: SparkSession, base: str) -> DataFrame:
     sets = write_train_test(spark, _prepared(spark, base))
     fits = linear.linear_fit(sets).where(F.col("slope").isNotNull())
     train = linear_train_metrics(sets, fits)
-    n_test = linear.linear_predict(_test_priced(sets), fits).groupBy("feed_id").agg(
-        F.count("*").alias("n_test")
-    )
+    predicted = _stored(linear.linear_predict(_test_priced(sets), fits), "linear_predictions")
+    n_test = predicted.groupBy("feed_id").agg(F.count("*").alias("n_test"))
     return fits.join(train, "feed_id").join(n_test, "feed_id", "left").select(
         "feed_id", "slope", "intercept", "n_train",
         F.col("mae").alias("train_mae"), F.col("mse").alias("train_mse"),
@@ -361,7 +378,7 @@ def forest_predict(spark: SparkSession, base: str) -> DataFrame:
 
 def random_forest_eval_on(prepared: DataFrame) -> DataFrame:
     forests = _forests(prepared)
-    pred = forest.forest_predict(_test_priced(prepared), forests)
+    pred = _stored(forest.forest_predict(_test_priced(prepared), forests), "forest_predictions")
     m = evaluate.error_metrics(pred, ["feed_id"])
     n_test = _test_priced(prepared).groupBy("feed_id").agg(F.count("*").alias("n_test"))
     return forests.join(n_test, "feed_id", "left").join(m, "feed_id", "left").select(
@@ -595,38 +612,49 @@ def feed_model_drift(spark: SparkSession, base: str) -> DataFrame:
 # Model comparison
 # ---------------------------------------------------------------------------
 
-def model_leaderboard(spark: SparkSession, prepared: DataFrame, priced: DataFrame) -> DataFrame:
-    """All four models on one prepared frame, one metrics row per (feed, model, eval_set)."""
-    fits = linear.linear_fit(prepared)
-    lin_train = evaluate.with_labels(linear_train_metrics(prepared, fits).drop("eval_set"),
-                                     model="linear", eval_set="train")
-    lin_test = evaluate.with_labels(
-        evaluate.error_metrics(linear.linear_predict(_test_priced(prepared), fits), ["feed_id"]),
-        model="linear", eval_set="test",
-    )
-    forests = _forests(prepared)
-    fo = evaluate.with_labels(
-        evaluate.error_metrics(forest.forest_predict(_test_priced(prepared), forests), ["feed_id"]),
-        model="forest", eval_set="test",
-    )
-    sv = evaluate.with_labels(
-        evaluate.error_metrics(_svr_predictions(prepared), ["feed_id"]), model="svr", eval_set="test"
-    )
-    ar = evaluate.with_labels(arima_holdout_metrics(priced).drop("eval_set"), model="arima", eval_set="holdout")
-    return evaluate.leaderboard(lin_train, lin_test, fo, sv, ar)
+def model_predictions(prepared: DataFrame, priced: DataFrame) -> DataFrame:
+    """Every prediction that the comparison scores, beside its own actual price.
 
+    All four models are fitted on one prepared frame; ARIMA is judged on the
+    last observations of ``priced``.  Returns feed_id, model, eval_set, date,
+    actual and prediction.
+    """
+    fits, test = linear.linear_fit(prepared), _test_priced(prepared)
+    holdout = _holdout_pairs(priced).select("feed_id", "date", F.col("actual").alias("price"), F.col("forecast").alias("prediction"))
+    parts = [
+        ("linear", "train", linear.linear_predict(_train_priced(prepared), fits)),
+        ("linear", "test", linear.linear_predict(test, fits)),
+        ("forest", "test", forest.forest_predict(test, _forests(prepared))),
+        ("svr", "test", _svr_predictions(prepared)),
+        ("arima", "holdout", holdout),
+    ]
+    rows = [
+        df.select("feed_id", F.lit(model).alias("model"), F.lit(kind).alias("eval_set"), "date", F.col("price").alias("actual"), "prediction")
+        for model, kind, df in parts
+    ]
+    return reduce(DataFrame.unionByName, rows)
 
-def _store_board(spark: SparkSession, board: DataFrame, label: str) -> DataFrame:
-    path = tables.fresh_path(spark, label)
-    board.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select(*evaluate.LEADERBOARD_COLUMNS)
 
+def model_leaderboard(predictions: DataFrame) -> DataFrame:
+    """One metrics row per (feed, model, eval_set)."""
+    return evaluate.error_metrics(predictions, ["feed_id", "model", "eval_set"], actual="actual").select(*evaluate.LEADERBOARD_COLUMNS)
 
-def compare_models(spark: SparkSession, base: str) -> DataFrame:
-    """Prepare once (written train/test sets), fit all four models, store the leaderboard."""
+
+def _prepared_predictions(spark: SparkSession, base: str) -> DataFrame:
     sets = write_train_test(spark, _prepared(spark, base))
-    board = model_leaderboard(spark, sets, sets.where(F.col("price").isNotNull()).select("feed_id", "date", "price"))
-    return _store_board(spark, board, "leaderboard")
+    return _stored(model_predictions(sets, sets.where("price is not null").select("feed_id", "date", "price")), "model_predictions")
+
+
+def store_model_predictions(spark: SparkSession, base: str) -> DataFrame:
+    """Fit all four models once and store their predictions and the leaderboard that follows from them; return the predictions."""
+    predictions = _prepared_predictions(spark, base)
+    _stored(model_leaderboard(predictions), "leaderboard")
+    return predictions
+
+
+def compare_models(spark: SparkSession, base: str) -> DataFrame:
+    """Prepare once, fit all four models, store their predictions and the leaderboard; return the leaderboard."""
+    return _stored(model_leaderboard(_prepared_predictions(spark, base)), "leaderboard")
 
 
 def error_chart_table(spark: SparkSession, base: str) -> DataFrame:
@@ -668,14 +696,14 @@ def _last_prices_held_out(spark: SparkSession, base: str) -> DataFrame:
     return prepare.last_k_split(priced.withColumn("n_priced", n).where(F.col("n_priced") >= MIN_HOLDOUT_OBS), HOLDOUT)
 
 
-def _same_rows_board(spark: SparkSession, rows: DataFrame) -> DataFrame:
-    board = model_leaderboard(spark, rows, rows.select("feed_id", "date", "price"))
+def _same_rows_board(rows: DataFrame) -> DataFrame:
+    board = model_leaderboard(model_predictions(rows, rows.select("feed_id", "date", "price")))
     return board.where(F.col("eval_set") != "train").select("feed_id", "model", "n", "mae", "rmse", "r2")
 
 
 def compare_models_same_rows(spark: SparkSession, base: str) -> DataFrame:
     """All four models judged on each feed's last 30 priced observations."""
-    return _same_rows_board(spark, _last_prices_held_out(spark, base))
+    return _same_rows_board(_last_prices_held_out(spark, base))
 
 
 def naive_baseline_skill(spark: SparkSession, base: str) -> DataFrame:
@@ -684,7 +712,7 @@ def naive_baseline_skill(spark: SparkSession, base: str) -> DataFrame:
     last = rows.where("split = 'train'").groupBy("feed_id").agg(F.max_by("price", "date").alias("last_price"))
     error = F.col("price") - F.col("last_price")
     naive = rows.where("split = 'test'").join(last, "feed_id").groupBy("feed_id").agg(F.sqrt(F.avg(error * error)).alias("naive_rmse"))
-    return _same_rows_board(spark, rows).join(naive, "feed_id").select(
+    return _same_rows_board(rows).join(naive, "feed_id").select(
         "feed_id", "model", "rmse", "naive_rmse", F.when(F.col("naive_rmse") > 0, 1 - F.col("rmse") / F.col("naive_rmse")).alias("skill")
     )
 
@@ -698,8 +726,8 @@ def daily_refresh(spark: SparkSession, base: str) -> DataFrame:
         split_label("feed_id", "date").alias("split"),
     )
     sets = write_train_test(spark, prepared.withColumn("features", F.array(F.col("idx").cast("double"))))
-    board = model_leaderboard(spark, sets, sets.select("feed_id", "date", "price"))
-    return _store_board(spark, board, "leaderboard-refresh")
+    predictions = _stored(model_predictions(sets, sets.select("feed_id", "date", "price")), "model_predictions")
+    return _stored(model_leaderboard(predictions), "leaderboard")
 
 
 def incremental_file_load(spark: SparkSession, base: str) -> DataFrame:

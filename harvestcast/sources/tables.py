@@ -95,6 +95,24 @@ def overwrite_table(df: DataFrame, table: str, location: str, fmt: str = "parque
     df.write.format(fmt).mode("overwrite").option("path", location).saveAsTable(table)
 
 
+def store_table(df: DataFrame, database: str, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Make ``df`` the new content of table ``database.name`` and return the table, read by its name.
+
+    Every version has a folder of its own in the work folder, so rows may come
+    from the version that they replace, and a failed write leaves it in place.
+    """
+    spark = df.sparkSession
+    home = os.path.join(work_dir(spark), "warehouse", f"{database}.db")
+    create_namespace(spark, database, home)
+    location = os.path.join(home, os.path.basename(fresh_path(spark, name)))
+    df.write.partitionBy(*partition_by).parquet(location)
+    spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
+    spark.catalog.createTable(f"{database}.{name}", location, "parquet")
+    if partition_by:
+        spark.catalog.recoverPartitions(f"{database}.{name}")
+    return spark.table(f"{database}.{name}")
+
+
 def table_location(spark: SparkSession, table: str) -> str:
     """Absolute location of a catalog table's folder."""
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where(F.col("col_name") == "Location")
@@ -109,16 +127,10 @@ def table_format(spark: SparkSession, table: str) -> str:
 def table_files(spark: SparkSession, table: str) -> DataFrame:
     """One row per data file the table reads now: ``file_path``, ``file_size``.
 
-    A listing of the table's files (the same file index a scan uses, so
-    hidden and metadata files are skipped) read as binary-file metadata; the
-    file contents are never read.
+    The listing of the table's own folder, read as binary-file metadata: hidden
+    files are skipped and file contents are never read.
     """
-    spark.catalog.refreshTable(table)
-    paths = spark.table(table).inputFiles()
-    schema = "file_path string, file_size bigint"
-    if not paths:
-        return spark.createDataFrame([], schema)
-    listing = spark.read.format("binaryFile").load(paths)
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table_location(spark, table))
     return listing.select(F.col("path").alias("file_path"), F.col("length").alias("file_size"))
 
 
@@ -176,9 +188,14 @@ def compact_table(spark: SparkSession, table: str, target_bytes: int = 128 * 102
     )
 
 
-def csv_scan(spark: SparkSession, path: str) -> DataFrame:
-    """Read headered CSV files as text: no type inference, empty fields null."""
-    return spark.read.option("header", True).option("inferSchema", False).csv(path)
+def csv_scan(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """Read headered CSV files as text: no type inference, empty fields null.
+
+    With ``multiline``, quoted fields may hold line breaks; a file is then
+    read by one task.
+    """
+    reader = spark.read.option("header", True).option("inferSchema", False).option("escape", '"')
+    return reader.option("multiLine", multiline).csv(path)
 
 
 def trim_column_names(df: DataFrame) -> DataFrame:
