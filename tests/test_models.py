@@ -182,6 +182,44 @@ def test_svr_predictions_in_price_units(spark):
     assert np.max(np.abs(pred["price"] - pred["prediction"])) < 2.0
 
 
+def _grow_tree(sw: np.ndarray, swy: np.ndarray, swy2: np.ndarray, max_depth: int):
+    """One greedy variance-reduction tree over contiguous bin ranges, node by node: leaf values, reduction and splits."""
+    nb = len(sw)
+    values = np.full(nb, np.nan)
+    gain_total = 0.0
+    n_splits = 0
+    stack = [(0, nb - 1, 0)]
+    while stack:
+        lo, hi, depth = stack.pop()
+        w, wy, wy2 = sw[lo : hi + 1], swy[lo : hi + 1], swy2[lo : hi + 1]
+        tw, twy, twy2 = w.sum(), wy.sum(), wy2.sum()
+        if tw <= 0:
+            continue
+        best = None
+        if depth < max_depth and hi > lo:
+            cw, cwy, cwy2 = np.cumsum(w)[:-1], np.cumsum(wy)[:-1], np.cumsum(wy2)[:-1]
+            rw, rwy, rwy2 = tw - cw, twy - cwy, twy2 - cwy2
+            ok = (cw >= 1) & (rw >= 1)
+            if ok.any():
+                parent = twy2 - twy * twy / tw
+                with np.errstate(divide="ignore", invalid="ignore"):
+                    left = cwy2 - cwy * cwy / cw
+                    right = rwy2 - rwy * rwy / rw
+                gain = np.where(ok, parent - left - right, -np.inf)
+                k = int(np.argmax(gain))
+                if gain[k] > 1e-12 * max(abs(parent), 1e-300):
+                    best = (k, gain[k])
+        if best is None:
+            values[lo : hi + 1] = twy / tw
+            continue
+        k, g = best
+        gain_total += g
+        n_splits += 1
+        stack.append((lo, lo + k, depth + 1))
+        stack.append((lo + k + 1, hi, depth + 1))
+    return values, gain_total, n_splits
+
+
 def test_vectorised_tree_growth_equals_one_tree_at_a_time():
     rng = np.random.default_rng(8)
     sw = rng.poisson(3, (100, 33)).astype(float) * (rng.random((100, 33)) > 0.1)
@@ -191,7 +229,7 @@ def test_vectorised_tree_growth_equals_one_tree_at_a_time():
     values, n_splits = forest.grow_trees(sw, swy, swy2, 5)
     total = 0
     for i in range(100):
-        one, _, n = forest._grow_tree(sw[i], swy[i], swy2[i], 5)
+        one, _, n = _grow_tree(sw[i], swy[i], swy2[i], 5)
         assert np.allclose(values[i], one, equal_nan=True)
         total += n
     assert total == n_splits
@@ -241,3 +279,10 @@ def test_price_versions(spark):
     table = spark.createDataFrame([*lines, lines[0]], "feed_id long, file_id long, line_no int, date string, value string")
     rows = landing.price_versions(table, files).orderBy("version").collect()
     assert [(r.version, r.price, r.valid_from.day, r.valid_to and r.valid_to.day) for r in rows] == [(1, 4.3, 1, 3), (2, 5.0, 3, 4), (3, 4.3, 4, None)]
+
+
+def test_bootstrap_sums_are_those_of_the_rows():
+    rng = np.random.default_rng(4)
+    bins, price, weights = rng.integers(0, 7, 50), rng.normal(size=50), rng.poisson(1.0, (3, 50))
+    for power, sums in enumerate(forest.bootstrap_sums(bins, price, 7, weights)):
+        assert np.allclose(sums, [[(w * price**power)[bins == b].sum() for b in range(7)] for w in weights])

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from harvestcast.plans import jobs
+from harvestcast.sources import tables
 
 KEYED_JOBS = [
     "build_daily_series", "validate_deliveries", "quarantine_bad_lines", "clean_history",
@@ -14,6 +15,12 @@ KEYED_JOBS = [
 ]
 
 
+@pytest.fixture(autouse=True)
+def plans_before_storing(monkeypatch):
+    """A stored table's own plan is a scan; the plan to check is the one that fills it."""
+    monkeypatch.setattr(tables, "store_table", lambda df, *_: df)
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
