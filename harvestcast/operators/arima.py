@@ -24,6 +24,9 @@ the model row; calendar forecasts come from the filter's final state.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import product
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -396,8 +399,8 @@ def _calendar_start(y: np.ndarray, p: int) -> np.ndarray:
 
 PERIOD = 7
 PATTERN_DAYS = 42
-SEARCH_POINTS, CLIMBS, POLISHED = 2000, 48, 3
-"""Points scored for a series of scattered prices, climbs begun from them, and climbs finished exactly."""
+SCORED, SPREAD, CLIMBS, FINISHED = 500, 20_000, 16, 4
+"""For a series of scattered prices: points scored by the filter and by the spectrum, climbs that one task begins, and those it finishes."""
 
 
 def _periodic_days(obs: np.ndarray) -> np.ndarray:
@@ -639,70 +642,123 @@ def polish_calendar(y: np.ndarray, phi: np.ndarray, max_iter: int = 25) -> np.nd
     return cand if both[1] <= both[0] else phi
 
 
-def _climb_starts(y: np.ndarray, p: int) -> np.ndarray:
-    """Points from which to look for the highest maximum of one series' likelihood.
+def spectral_cost(y: np.ndarray):
+    """A quick stand-in for the likelihood of a series of evenly scattered prices, for many φ at once.
 
-    Where most prices are a day apart, the daily lags show and one start
-    leads to the maximum.  Where they are further apart, as in weekly series,
-    the likelihood has several maxima: the best of ``SEARCH_POINTS`` stationary
-    points, none close to another, are all climbed from.
+    It compares the power spectrum of the changes between prices ``gap`` days
+    apart with the one that φ implies (Whittle's approximation).
     """
-    first = _calendar_start(y, p)
-    if np.mean(np.diff(np.flatnonzero(~np.isnan(y))) == 1) > 0.5:
-        return first[None, :]
-    spread = np.random.default_rng(1234).uniform(-0.97, 0.97, (SEARCH_POINTS, p))
-    points = np.vstack([first, pacf_to_phi(spread)])
+    at = np.flatnonzero(~np.isnan(y))
+    gap = int(np.median(np.diff(at)))
+    steps = at / gap
+    change = np.diff(np.interp(np.arange(int(round(steps[-1])) + 1), steps, y[at]))
+    n = len(change)
+    power = np.abs(np.fft.rfft(change)) ** 2 / n
+    weight = np.where((np.arange(len(power)) == 0) | (2 * np.arange(len(power)) == n), 1.0, 2.0)
+    angle = ((2 * np.pi * np.arange(len(power)) / n)[None, :] + 2 * np.pi * np.arange(gap)[:, None]).ravel() / gap
+    half = np.sin(angle / 2)
+    summed = np.where(np.abs(half) < 1e-9, gap * gap, (np.sin(gap * angle / 2) / np.where(half == 0, 1, half)) ** 2)
+    waves = np.array([np.ones(len(angle)), *[2 * np.cos(k * angle) for k in range(1, P_ORDER + 1)]])
+
+    def cost(phi: np.ndarray) -> np.ndarray:
+        out = []
+        for part in np.array_split(phi, max(1, len(phi) // 1000)):
+            c = np.hstack([np.ones((len(part), 1)), -part])
+            lagged = np.stack([(c[:, : P_ORDER + 1 - k] * c[:, k:]).sum(1) for k in range(P_ORDER + 1)], 1)
+            implied = (summed / np.maximum(lagged @ waves, 1e-12)).reshape(len(part), gap, -1).sum(1) / gap
+            out.append(0.5 * n * np.log((weight * power / implied).sum(1) / n) + 0.5 * (weight * np.log(implied)).sum(1))
+        return np.concatenate(out)
+
+    return cost
+
+
+def apart(points: np.ndarray, costs: np.ndarray, distance: float, count: int) -> np.ndarray:
+    """Up to ``count`` of the cheapest points, none closer than ``distance`` to another."""
     chosen: list[int] = []
-    for i in np.argsort(calendar_negloglik_batch(points, y), kind="stable"):
-        if all(np.max(np.abs(points[i] - points[j])) > 0.25 for j in chosen):
+    for i in np.argsort(costs, kind="stable"):
+        if np.isfinite(costs[i]) and all(np.max(np.abs(points[i] - points[j])) > distance for j in chosen):
             chosen.append(i)
-        if len(chosen) == CLIMBS:
+        if len(chosen) == count:
             break
     return points[chosen]
 
 
-def fit_calendar_levels(y: np.ndarray, p: int = P_ORDER) -> np.ndarray:
-    """Maximum-likelihood φ of one daily level series that starts with a price."""
-    starts = _climb_starts(y, p)
-    phis, converged = fit_calendar_many([y] * len(starts), p, starts=starts)
-    if len(phis) == 1:
-        return phis[0] if converged[0] else polish_calendar(y, phis[0])
-    best = np.argsort(calendar_negloglik_batch(phis, y), kind="stable")[:POLISHED]
-    polished = np.array([polish_calendar(y, phis[i]) for i in best])
-    return polished[np.argmin(calendar_negloglik_batch(polished, y))]
-
-
-def _fit_calendar_group(pdf: pd.DataFrame, keys: list[str], horizon: int) -> pd.DataFrame:
-    pdf = pdf.sort_values("date")
-    y = pdf["price"].to_numpy(dtype=float)
-    priced = np.flatnonzero(~np.isnan(y))
-    phi, status, forecast = np.full(P_ORDER, np.nan), "ok", None
-    if len(priced) < MIN_OBS:
-        status = "too_few"
-    elif np.nanmin(y) == np.nanmax(y):
-        status = "singular"
-    else:
-        levels = y[priced[0]:]
-        try:
-            phi = fit_calendar_levels(levels)
-        except (np.linalg.LinAlgError, FloatingPointError, ValueError):
-            phi = np.full(P_ORDER, np.nan)
-        if not np.all(np.isfinite(phi)):
-            status, phi = "failed", np.full(P_ORDER, np.nan)
-        elif horizon:
-            forecast = kalman_lockstep(phi[None, :], levels[None, :], horizon)[2][0].tolist()
-    row = {k: pdf[k].iat[0] for k in keys} | {"n_obs": len(priced), "n_days": len(y), "status": status}
-    row |= {f"phi{i + 1}": None if np.isnan(x) else x for i, x in enumerate(phi)}
-    row["last_date"] = pdf["date"].iat[priced[-1]] if len(priced) else None
-    row["last_price"] = y[priced[-1]] if len(priced) else None
-    return pd.DataFrame([row | {"grid_end": pdf["date"].iat[-1], "forecast": forecast}])
+def spectral_starts(y: np.ndarray, count: int) -> np.ndarray:
+    """Distinct good points of the spectral stand-in, each improved by random steps of shrinking size."""
+    cost, rng = spectral_cost(y), np.random.default_rng(1234)
+    phi_of = lambda u: pacf_to_phi(np.tanh(u))
+    u = np.arctanh(rng.uniform(-0.98, 0.98, (SPREAD, P_ORDER)))
+    best = np.argsort(cost(phi_of(u)))[:150]
+    u, size = u[best], np.full(len(best), 0.3)
+    least = cost(phi_of(u))
+    for _ in range(25):
+        tried = u[:, None] + rng.normal(size=(len(u), 12, P_ORDER)) * size[:, None, None]
+        costs = cost(phi_of(tried.reshape(-1, P_ORDER))).reshape(len(u), 12)
+        k = costs.argmin(1)
+        better = costs.min(1) < least
+        u = np.where(better[:, None], tried[np.arange(len(u)), k], u)
+        least, size = np.minimum(least, costs.min(1)), size * np.where(better, 1.1, 0.7)
+    return apart(phi_of(np.clip(u, -3.5, 3.5)), least, 0.1, count)
+
+
+def climb_starts(y: np.ndarray) -> list[np.ndarray]:
+    """Groups of points from which to look for the highest maximum of one series' likelihood.
+
+    Where most prices are a day apart, the daily lags show and one start
+    leads to the maximum.  Where they are further apart, as in weekly series,
+    the likelihood has many narrow maxima.
+    """
+    first = _calendar_start(y, P_ORDER)
+    if np.mean(np.diff(np.flatnonzero(~np.isnan(y))) == 1) > 0.5:
+        return [first[None, :]]
+    points = np.vstack([first, pacf_to_phi(np.random.default_rng(1234).uniform(-0.97, 0.97, (SCORED, P_ORDER)))])
+    scored = apart(points, calendar_negloglik_batch(points, y), 0.25, CLIMBS)
+    spectral = spectral_starts(y, 2 * CLIMBS)
+    return [scored, spectral[::2], spectral[1::2]]
+
+
+def turned(phi: np.ndarray, gap: int) -> np.ndarray:
+    """Other φ that prices ``gap`` days apart hardly tell from this one: its waves, faster by whole turns per gap."""
+    roots = np.roots(np.append(1, -phi))
+    roots = roots / np.maximum(1, np.abs(roots) / 0.995)
+    waves, real = roots[roots.imag > 1e-9], roots[np.abs(roots.imag) <= 1e-9].real
+    turns = np.exp(2j * np.pi * np.array(list(product(range(gap), repeat=len(waves)))) / gap).reshape(-1, len(waves))
+    return np.array([-np.real(np.poly(np.concatenate([real, w, np.conj(w)])))[1:] for w in waves * turns])
+
+
+def climb(y: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, float]:
+    """The best maximum reached from some points, and from what the prices hardly tell from it; with its cost."""
+    best, least = starts[0], np.inf
+    gap = min(int(np.median(np.diff(np.flatnonzero(~np.isnan(y))))), 7)
+    while len(starts):
+        if len(starts) > FINISHED:
+            begun, _ = fit_calendar_many([y] * len(starts), max_iter=8, starts=starts)
+            starts = apart(begun, calendar_negloglik_batch(begun, y), 0.02, FINISHED)
+        phis, converged = fit_calendar_many([y] * len(starts), starts=starts)
+        if len(phis) == 1 and not converged[0]:
+            phis = polish_calendar(y, phis[0])[None, :]
+        costs = calendar_negloglik_batch(phis, y)
+        if not costs.min() < least - 1e-4:
+            break
+        best, least = phis[np.argmin(costs)], float(costs.min())
+        others = turned(best, gap) if gap > 1 else phis[:0]
+        starts = apart(others, calendar_negloglik_batch(others, y), 0.01, CLIMBS) if len(others) else others
+    return best, least
+
+
+def _levels(row) -> np.ndarray:
+    """Daily prices of a series from its first priced day on."""
+    y = np.array(row.prices, float)
+    return y[np.flatnonzero(~np.isnan(y))[0] :]
 
 
 def fit_calendar(grid: DataFrame, horizon: int = HORIZON, keys: list[str] | None = None) -> DataFrame:
     """ARIMA(5,1,0) per series on its daily grid, missing days integrated out.
 
     ``grid`` has the series keys (``feed_id`` by default), date and a nullable
-    price with one row per day.  Each series is one grouped pandas call.
+    price with one row per day.  Every group of starting points of a series is
+    a row of its own, so that the climbs of few series fill all tasks; the
+    best end of each series is then finished and forecast.
     Returns one model row per series with status 'ok', 'too_few', 'singular'
     (all prices equal) or 'failed' (no finite fit was found) and the
     ``horizon``-day level forecast from the end of the grid as an array (null
@@ -712,14 +768,58 @@ def fit_calendar(grid: DataFrame, horizon: int = HORIZON, keys: list[str] | None
     spark = grid.sparkSession
     ship_package(spark)
     types = dict(grid.dtypes)
-    schema = ", ".join([
-        *[f"{k} {types[k]}" for k in keys], "n_obs bigint, n_days bigint, status string",
-        *[f"phi{i} double" for i in range(1, P_ORDER + 1)],
-        "last_date date, last_price double, grid_end date, forecast array<double>",
-    ])
-    g = grid.select(*keys, "date", "price").repartition(task_slots(spark), *keys)
-    fits = g.groupBy(*keys).applyInPandas(lambda pdf: _fit_calendar_group(pdf, keys, horizon), schema)
-    return materialize(fits, "arima-calendar")
+    named = ", ".join(f"{k} {types[k]}" for k in keys)
+    spread = lambda df: df.repartition(task_slots(spark), *[c for c in (*keys, "part") if c in df.columns])
+    days = F.array_sort(F.collect_list(F.struct("date", "price")))
+    known = F.when(F.col("price").isNotNull(), F.col("date"))
+    series = materialize(
+        grid.groupBy(*keys).agg(
+            days["price"].alias("prices"), F.count("price").alias("n_obs"), F.count("*").alias("n_days"), F.max("date").alias("grid_end"),
+            F.max(known).alias("last_date"), F.max_by("price", known).alias("last_price"),
+            F.when(F.count("price") < MIN_OBS, "too_few").when(F.min("price") == F.max("price"), "singular").alias("status"),
+        ),
+        "calendar-series",
+    )
+
+    def begin(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = [(*[getattr(r, k) for k in keys], i, r.prices, s.ravel()) for r in batch.itertuples() for i, s in enumerate(climb_starts(_levels(r)))]
+            yield pd.DataFrame(rows, columns=[*keys, "part", "prices", "starts"])
+
+    def climbed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for r in batch.itertuples():
+                try:
+                    phi, cost = climb(_levels(r), np.array(r.starts).reshape(-1, P_ORDER))
+                except (np.linalg.LinAlgError, FloatingPointError, ValueError):
+                    continue
+                if np.isfinite(phi).all() and np.isfinite(cost):
+                    rows.append((*[getattr(r, k) for k in keys], phi, cost))
+            yield pd.DataFrame(rows, columns=[*keys, "phi", "cost"])
+
+    def finished(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for r in batch.itertuples():
+                y, phi = _levels(r), np.array(r.phi)
+                if np.mean(np.diff(np.flatnonzero(~np.isnan(y))) == 1) <= 0.5:
+                    phi = polish_calendar(y, phi)
+                ahead = kalman_lockstep(phi[None, :], y[None, :], horizon)[2][0] if horizon else None
+                rows.append((*[getattr(r, k) for k in keys], phi, ahead))
+            yield pd.DataFrame(rows, columns=[*keys, "phi", "forecast"])
+
+    open_series = series.where("status is null").select(*keys, "prices")
+    starts = spread(open_series).mapInPandas(begin, f"{named}, part int, prices array<double>, starts array<double>")
+    ends = spread(materialize(starts, "climb-starts")).mapInPandas(climbed, f"{named}, phi array<double>, cost double")
+    best = materialize(ends.groupBy(*keys).agg(F.min_by("phi", "cost").alias("phi")), "climb-ends")
+    fits = spread(open_series.join(best, keys)).mapInPandas(finished, f"{named}, phi array<double>, forecast array<double>")
+    status = F.coalesce("status", F.when(F.col("phi").isNotNull(), "ok"), F.lit("failed")).alias("status")
+    phis = [F.col("phi")[i].alias(f"phi{i + 1}") for i in range(P_ORDER)]
+    models = series.drop("prices").join(fits, keys, "left").select(
+        *keys, "n_obs", "n_days", status, *phis, "last_date", "last_price", "grid_end", "forecast"
+    )
+    return materialize(models, "arima-calendar")
 
 
 def calendar_forecasts(fits: DataFrame, keys: list[str] | None = None) -> DataFrame:

@@ -266,7 +266,7 @@ def test_weekly_prices_are_fitted_at_the_highest_maximum():
     y = np.full(7 * 200, np.nan)
     y[::7] = _simulate_ar(np.array([0.4, -0.2, 0.1, 0.05, -0.1]), len(y), seed=21)[::7]
     y = y[: 7 * 199 + 1]
-    best = arima.calendar_negloglik_batch(arima.fit_calendar_levels(y)[None, :], y)[0]
+    best = min(arima.climb(y, starts)[1] for starts in arima.climb_starts(y))
     starts = arima.pacf_to_phi(np.random.default_rng(77).uniform(-0.9, 0.9, (24, 5)))
     others, _ = arima.fit_calendar_many([y] * len(starts), starts=starts)
     assert best <= arima.calendar_negloglik_batch(others, y).min() + 1e-3
