@@ -30,6 +30,12 @@ BANDS, ROWS = 25, 5
 CROWD = 50
 """Bands with more nodes are searched by rare shingles instead of pair by pair."""
 
+PROBES = 12
+"""Members of a crowded band's largest component that every text outside it is compared with first."""
+
+BLOCK = 1 << 19
+"""Bytes of text whose shingles are held at a time."""
+
 SKETCH = 8
 """64-bit numbers in a sketch of a shingle set."""
 
@@ -103,7 +109,7 @@ def shingle_sets(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch, texts in blocks(batches):
+    for batch, texts in blocks(batches, limit=BLOCK):
         grams, doc = shingle_sets(texts)
         n = len(texts)
         signature = dart_signatures(grams, np.ones(len(grams)), doc, n, BANDS * ROWS)
@@ -121,7 +127,7 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch, texts in blocks(batches):
+    for batch, texts in blocks(batches, limit=BLOCK):
         grams, doc = shingle_sets(texts)
         n = len(texts)
         ends = np.searchsorted(doc, np.arange(n + 1)).astype(np.int32)
@@ -184,12 +190,13 @@ def sharing_rare_shingles(placed: DataFrame, sets: DataFrame, similarity: float)
     to look at follows from the size.  Shingles of a passage that very many
     texts share are never among them, so such texts don't meet.  How rare a
     shingle is follows from a table of fixed size that counts shingles by
-    their first bits: any order finds all pairs as long as all nodes use the
-    same one.  Shingles that only one component has are left out.
+    their first bits, in the texts that still look for others: any order finds
+    all pairs as long as all nodes use the same one.  Shingles that only one
+    component has are left out.
     """
     crowd = sets.join(placed, "node")
     spot = F.shiftrightunsigned("gram", 64 - COUNT_BITS).alias("spot")
-    seen = crowd.select(F.explode("grams").alias("gram")).groupBy(spot).agg(F.count("*").alias("n")).toPandas()
+    seen = crowd.where("apart").select(F.explode("grams").alias("gram")).groupBy(spot).agg(F.count("*").alias("n")).toPandas()
     counts = np.zeros(1 << COUNT_BITS, np.int64)
     counts[seen["spot"].to_numpy(np.int64)] = seen["n"].to_numpy(np.int64)
     keyed = materialize(
@@ -209,6 +216,18 @@ def sharing_rare_shingles(placed: DataFrame, sets: DataFrame, similarity: float)
     return a.join(b, "gram").where("root_a != root_b and (not both or a < b)").where(alike).select("a", "b").distinct()
 
 
+def probes(crowd: DataFrame) -> DataFrame:
+    """Pairs of a text (``a``) apart from the main component of a crowded band and members of that component (``b``).
+
+    One link is enough to join the component, and in a large group of similar
+    texts almost any text has one within few tries.
+    """
+    code = F.xxhash64("node", "band")
+    members = crowd.where("root = main").groupBy("band", F.pmod(code, F.lit(PROBES)).alias("slot")).agg(F.min_by("node", code).alias("b"))
+    apart = crowd.where("root != main").groupBy(F.col("node").alias("a")).agg(F.min(F.struct("band", "root", "main")).alias("at"))
+    return apart.select("a", "at.*").join(members.select("band", "b"), "band").select("a", "b", "root", "main")
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Group documents that are linked by near-equality.
 
@@ -218,8 +237,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     each class.  Texts with equal shingle sets are one node, however many
     copies there are.  Nodes that share a band are compared with the most
     central node of the band; those that remain apart from it are compared
-    with the nodes of the band outside their own component, in crowded bands
-    with those that share a rare shingle, as all similar ones do.  So no link
+    with the nodes of the band outside their own component.  In crowded bands
+    they first try a few members of the largest component, and what is left
+    meets those that share a rare shingle, as all similar ones do.  So no link
     within a band is lost and no large group is expanded into all pairs.
     Texts without words, null ones included, are alone in their classes.
     """
@@ -256,10 +276,17 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     others = apart.join(small.select("band", F.col("node").alias("b"), F.col("root").alias("root_b"), "main"), "band").where(
         "root_a != root_b and (root_b = main or a < b)"
     )
-    crowded = crowd.groupBy("node", "root").agg(F.bool_or(F.col("root") != F.col("main")).alias("apart"))
+    tried = materialize(probes(crowd), "probes")
+    joined = materialize(confirmed(tried.select("a", "b"), sets, similarity), "probe-links")
+    settled = tried.join(joined, ["a", "b"]).select("root", "main").distinct()
+    left = materialize(crowd.where("root != main").join(settled, ["root", "main"], "left_anti").select("band", "node"), "left-apart")
+    crowded = (
+        crowd.join(left.select("band").distinct(), "band", "left_semi").join(left.withColumn("left", F.lit(True)), ["band", "node"], "left")
+        .groupBy("node", "root").agg(F.coalesce(F.bool_or("left"), F.lit(False)).alias("apart"))
+    )
     pairs = others.select("a", "b").union(sharing_rare_shingles(crowded, sets, similarity)).distinct()
     second = confirmed(pairs, sets, similarity)
-    roots = connected_components(first.union(second))
+    roots = connected_components(first.union(joined).union(second))
     grouped = (
         found.join(roots, "node", "left")
         .withColumn("group", F.when(F.col("size") > 0, F.struct(F.lit(0).alias("kind"), F.coalesce("root", "node").alias("of")))
