@@ -306,3 +306,26 @@ def delivery_counts(files: DataFrame, lines: DataFrame) -> DataFrame:
         F.sum("invalid_lines").cast("bigint").alias("invalid_lines"),
         F.count_if("short").alias("short_files"),
     )
+
+
+def number_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """All distinct landed lines, numbered 1, 2, ... (``seq``) in order of delivery, file and line.
+
+    No task holds all lines: a line's number is its place in its file, after
+    the lines of earlier files of the same hour, after those of earlier hours.
+    Only the totals per hour are added up in one place.  Lines of unknown
+    files come last.
+    """
+    known = distinct_lines(lines).join(files.select("file_id", "delivered_at"), "file_id", "left")
+    hour = F.date_trunc("hour", "delivered_at")
+    sizes = known.groupBy("file_id", "delivered_at").agg(F.count("*").alias("n")).withColumn("hour", hour)
+    earlier = lambda w: F.coalesce(F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    hours = sizes.groupBy("hour").agg(F.sum("n").alias("n"))
+    hours = hours.select(F.col("hour").alias("of_hour"), earlier(Window.orderBy(F.col("hour").asc_nulls_last())).alias("before_hour"))
+    within = Window.partitionBy("hour").orderBy("delivered_at", "file_id")
+    starts = sizes.withColumn("before_file", earlier(within)).join(hours, F.col("hour").eqNullSafe(F.col("of_hour")))
+    place = F.row_number().over(Window.partitionBy("file_id").orderBy("line_no"))
+    return known.withColumn("place", place).join(starts.select("file_id", "before_hour", "before_file"), "file_id").select(
+        (F.col("before_hour") + F.col("before_file") + F.col("place")).alias("seq"),
+        "feed_id", "file_id", "line_no", "delivered_at", "date", "value",
+    )

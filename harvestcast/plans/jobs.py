@@ -89,6 +89,11 @@ def quarantine_bad_lines(spark: SparkSession, base: str) -> DataFrame:
     return _stored(landing.quarantine_bad_lines(_lines(spark, base)), "quarantined_lines")
 
 
+def landed_line_log(spark: SparkSession, base: str) -> DataFrame:
+    """Number all landed lines in delivery order and store the log."""
+    return _stored(landing.number_lines(_lines(spark, base), _files(spark, base)), "line_log")
+
+
 def detect_resent_files(spark: SparkSession, base: str) -> DataFrame:
     return landing.detect_resent_files(_files(spark, base), _lines(spark, base))
 
@@ -337,6 +342,19 @@ def linear_test_metrics(spark: SparkSession, base: str) -> DataFrame:
     ).select("feed_id", "eval_set", "n", "mae", "mse", "rmse", "r2")
 
 
+def seasonal_trend_eval(spark: SparkSession, base: str) -> DataFrame:
+    """Fit a trend with yearly waves per feed and score it beside the straight line."""
+    p = _prepared(spark, base)
+    fits = tables.materialize(linear.seasonal_trend(_train_priced(p)), "seasonal-trends")
+    errors = evaluate.error_metrics(linear.seasonal_predict(_test_priced(p), fits), ["feed_id"])
+    line = evaluate.error_metrics(linear.linear_predict(_test_priced(p), linear.linear_fit(p)), ["feed_id"])
+    return (
+        fits.join(errors.select("feed_id", F.col("n").alias("n_test"), "mae", "rmse"), "feed_id", "left")
+        .join(line.select("feed_id", F.col("rmse").alias("linear_rmse")), "feed_id", "left")
+        .withColumn("n_test", F.coalesce("n_test", F.lit(0)).cast("long"))
+    )
+
+
 def error_quantiles_approx(spark: SparkSession, base: str) -> DataFrame:
     """Approximate median and tail of scaled linear test errors over all feeds."""
     p = _prepared(spark, base)

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from harvestcast.operators import arima, arima_orders, evaluate, pooled, prepare, price_index
+from harvestcast.operators import arima, arima_orders, evaluate, linear, pooled, prepare, price_index
 
 SCHEMA = "feed_id bigint, date date, price double"
 
@@ -130,3 +130,21 @@ def test_index_follows_relative_changes(spark):
 
     corn = {1: (0, 100.0), 2: (1, 200.0), 3: (2, 200.0), 4: (2, 400.0), 5: (2, 400.0), 6: (1, 400.0), 7: (1, 400.0), 8: (1, 100.0)}
     assert index(1) == index(7.5) == {("corn", d): v for d, v in corn.items()} | {("rye", 4): (0, 100.0)}
+
+
+def test_seasonal_trend_equals_least_squares(spark):
+    dates = pd.date_range("2019-03-01", periods=700)
+    turn = 2 * np.pi * np.array([(d - pd.Timestamp("1970-01-01")).days for d in dates]) / 365.25
+    idx = np.arange(1, 701)
+    columns = np.array([np.ones(700), idx, np.cos(turn), np.sin(turn), np.cos(2 * turn), np.sin(2 * turn)]).T
+    price = columns @ [50, 0.01, 3, -2, 0.5, 1] + np.random.default_rng(3).normal(size=700)
+    rows = pd.DataFrame({"feed_id": 1, "date": dates.date, "idx": idx, "price": price})
+    short = rows.head(200).assign(feed_id=2)
+    table = spark.createDataFrame(pd.concat([rows, short]), "feed_id long, date date, idx long, price double").repartition(4)
+    fits = linear.seasonal_trend(table)
+    found = fits.toPandas()
+    expected = np.linalg.lstsq(columns, price, rcond=None)[0]
+    assert list(found.feed_id) == [1] and found.n_train[0] == 700
+    assert np.allclose(found[["intercept", "slope", "cos1", "sin1", "cos2", "sin2"]].to_numpy()[0], expected, rtol=1e-7, atol=1e-9)
+    predicted = linear.seasonal_predict(table, fits).toPandas().sort_values("date")
+    assert np.allclose(predicted.prediction, columns @ expected)
