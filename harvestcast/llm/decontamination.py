@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from harvestcast.llm.columns import sets_aside_all_but
 from harvestcast.llm.text import IS_MARK, SMALL, blocks, signed
 from harvestcast.session import ship_package
 from harvestcast.sources.tables import materialize, read_table
@@ -171,6 +172,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
     )
 
 
+@sets_aside_all_but("doc_id", "text")
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:
     """``docs`` without the documents that hold benchmark passages."""
     leaks = find_leaks(docs, benchmark, coverage).select(F.col("doc_id").alias("of_id"), F.col("version").alias("of_version"))

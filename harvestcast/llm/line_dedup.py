@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from harvestcast.llm.columns import sets_aside_all_but
 from harvestcast.llm.text import Texts, blocks, mix, signed, stretch
 from harvestcast.session import ship_package
 from harvestcast.sources.tables import materialize, read_table
@@ -87,6 +88,7 @@ def cut_lines(text: str, first: np.ndarray, last: np.ndarray) -> str:
     return "\n".join(x for x, out in zip(lines, gone, strict=True) if not out)
 
 
+@sets_aside_all_but("doc_id", "text")
 def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Delete later copies of runs of lines with at least ``min_words`` words.
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from harvestcast.llm.columns import sets_aside_all_but
 from harvestcast.sources.tables import materialize, read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -93,9 +94,6 @@ def hash_thresholds(sized: DataFrame, budgets: DataFrame) -> DataFrame:
     return budgets.join(cut.select(F.col("source").alias("of"), "below"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
 
 
-MIXED = ("size", "ticket", "source_size", "target", "copies", "taken")
-
-
 def measured(docs: DataFrame, seed: int) -> DataFrame:
     """Add each document's ``size`` in words and its ``ticket``, a hash of id and text."""
     words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
@@ -104,16 +102,22 @@ def measured(docs: DataFrame, seed: int) -> DataFrame:
 
 def drawn(sized: DataFrame, plan: DataFrame) -> DataFrame:
     """Add to ``sized`` how often each document is taken under the sources' thresholds."""
-    rows, of = sized.drop("source_size", "target", "copies", "taken"), plan.withColumnRenamed("source", "planned_source")
+    of = plan.withColumnRenamed("source", "planned_source")
     copies = F.col("whole") + ((F.col("ticket") < F.col("below")) & (F.col("part_budget") > 0)).cast("long")
     return (
-        rows.join(of, F.col("source").eqNullSafe(F.col("planned_source")))
+        sized.join(of, F.col("source").eqNullSafe(F.col("planned_source")))
         .withColumn("copies", copies)
         .withColumn("taken", F.col("size") * F.col("copies"))
         .drop("planned_source", "whole", "below", "part_budget")
     )
 
 
+@sets_aside_all_but("doc_id", "source", "text")
+def drawn_texts(docs: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
+    """``docs`` with their sizes and how often each document is taken."""
+    return drawn(measured(docs, seed), plan)
+
+
 def plan_mix(sized: DataFrame, weight=cyclic_weight, max_repeats: float = 3.0) -> DataFrame:
     """Size, target, whole repeats and hash threshold of every source, stored as a small table."""
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -141,7 +145,7 @@ def mix_sources(docs: DataFrame, weight=cyclic_weight, max_repeats: float = 3.0,
     """
     sized = materialize(measured(docs.select("doc_id", "source", "text"), seed).drop("text"), "mix-sizes")
     plan = plan_mix(sized, weight, max_repeats)
-    return drawn(measured(docs.drop(*MIXED), seed) if texts else sized, plan)
+    return drawn_texts(docs, plan, seed) if texts else drawn(sized, plan)
 
 
 def mixed_documents(spark: SparkSession, base: str) -> DataFrame:

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from harvestcast.llm.columns import sets_aside_all_but
 from harvestcast.llm.components import connected_components
 from harvestcast.llm.text import Texts, blocks, mix, signed
 from harvestcast.session import ship_package
@@ -300,6 +301,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     )
 
 
+@sets_aside_all_but("doc_id", "text")
 def keep_one_of_each(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``docs`` with one document of each near-duplicate class, the one with the smallest id."""
     first = near_duplicate_classes(docs, similarity).where("first").select(F.col("doc_id").alias("of_id"), F.col("version").alias("of_version")).distinct()
