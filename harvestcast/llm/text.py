@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK = 2 << 20
+BLOCK = 1_000_000
 """Bytes of text handled at a time; one longer text is a block of its own."""
 
 BASE = 0x9E3779B97F4A7C15
