@@ -1,4 +1,4 @@
-"""A daily price index per commodity, from feeds of any unit and currency."""
+"""A daily price index per commodity, from feeds of any unit and currency, and the feeds that run ahead of it."""
 
 from __future__ import annotations
 
@@ -22,6 +22,11 @@ def carried_prices(series: DataFrame) -> DataFrame:
     )
 
 
+def comparable_prices(feeds: DataFrame, series: DataFrame) -> DataFrame:
+    """Prices that an index can use, with their feed's ``commodity``: above 0, and no differentials to another price."""
+    return series.where("price > 0").join(commodity_labels(feeds.where("quote_type != 'basis'")), "feed_id")
+
+
 def commodity_index(feeds: DataFrame, series: DataFrame) -> DataFrame:
     """Chained geometric index: 100 on a commodity's first day, then moved by the mean relative change of its feeds.
 
@@ -32,8 +37,8 @@ def commodity_index(feeds: DataFrame, series: DataFrame) -> DataFrame:
     day's feeds are summed before they are brought together, and a
     commodity's chain has one row per day, however many feeds it has.
     """
-    labels = commodity_labels(feeds.where("quote_type != 'basis'"))
-    prices = carried_prices(series.where("price > 0").join(labels.select("feed_id"), "feed_id", "left_semi"))
+    labels = commodity_labels(feeds)
+    prices = carried_prices(comparable_prices(feeds, series))
     order = Window.partitionBy("feed_id").orderBy("date")
     change = F.ln("price") - F.ln(F.lag("price").over(order))
     daily = (
@@ -47,3 +52,34 @@ def commodity_index(feeds: DataFrame, series: DataFrame) -> DataFrame:
         "commodity", "date", F.coalesce("n_feeds", F.lit(0)).cast("long").alias("n_feeds"),
         (100 * F.exp(F.coalesce(F.sum("change").over(chain), F.lit(0.0)))).alias("index"),
     )
+
+
+HORIZONS = (1, 7, 30)
+SAME = 1e-9
+"""Relative changes closer than this differ by rounding only."""
+
+
+def leading_feeds(feeds: DataFrame, series: DataFrame, horizons: tuple[int, ...] = HORIZONS) -> DataFrame:
+    """How closely each feed's price moves go with what its commodity's index does in the days after them.
+
+    One row per feed and horizon in days with at least two moves that the
+    index outlasts: their number ``n`` and the ``correlation``, null where
+    either side never varies.
+    """
+    order = Window.partitionBy("feed_id").orderBy("date")
+    move = F.col("price") / F.lag("price").over(order) - 1
+    moves = comparable_prices(feeds, series).select("feed_id", "commodity", "date", move.alias("move")).where("move is not null")
+    days = Window.partitionBy("commodity").orderBy("date")
+    names = [f"after_{h}" for h in horizons]
+    after = commodity_index(feeds, series).select(
+        "commodity", "date", *[(F.lead("index", h).over(days) / F.col("index") - 1).alias(c) for h, c in zip(horizons, names, strict=True)]
+    )
+    sides = F.array(*[F.struct(F.lit(h).alias("horizon"), F.col(c).alias("later")) for h, c in zip(horizons, names, strict=True)])
+    pairs = moves.join(after, ["commodity", "date"]).select("feed_id", "commodity", "move", F.inline(sides)).where("later is not null")
+    together = F.try_divide(F.covar_pop("move", "later"), F.stddev_pop("move") * F.stddev_pop("later"))
+    varies = (F.max("move") - F.min("move") > SAME) & (F.max("later") - F.min("later") > SAME)
+    return (
+        pairs.groupBy("feed_id", "commodity", "horizon")
+        .agg(F.count("*").alias("n"), F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), together))).alias("correlation"))
+        .where("n > 1")
+    )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from harvestcast.functions.parsing import clean_label, load_stamp, split_label
-from harvestcast.operators import arima, arima_orders, evaluate, forest, landing, linear, pooled, prepare, price_index, series, svr
+from harvestcast.operators import arima, arima_orders, evaluate, forest, landing, linear, pooled, prepare, price_curve, price_index, series, svr
 from harvestcast.sources import csv_files, tables
 
 HOLDOUT = 30
@@ -258,6 +258,11 @@ def commodity_index(spark: SparkSession, base: str) -> DataFrame:
     return price_index.commodity_index(_feeds(spark, base), _merged(spark, base))
 
 
+def leading_feeds(spark: SparkSession, base: str) -> DataFrame:
+    """Feeds whose price moves run ahead of their commodity's index."""
+    return price_index.leading_feeds(_feeds(spark, base), tables.materialize(_merged(spark, base), "merged-prices"))
+
+
 def export_series_partitioned(spark: SparkSession, base: str) -> DataFrame:
     """Write the merged series in folders by commodity and year; read them back."""
     labels = _feeds(spark, base).select("feed_id", clean_label("commodity").alias("commodity"))
@@ -435,6 +440,11 @@ def svr_eval(spark: SparkSession, base: str) -> DataFrame:
     return m.select("feed_id", F.col("n").alias("n_test"), "mae", "mse", "rmse")
 
 
+def landed_price_curve(spark: SparkSession, base: str) -> DataFrame:
+    """One curve per feed through every delivered price, to spot deliveries that stand apart."""
+    return price_curve.delivered_curves(_lines(spark, base))
+
+
 def actual_vs_predicted(spark: SparkSession, base: str) -> DataFrame:
     p = _prepared(spark, base)
     stats = prepare.scaler_stats(p)
@@ -706,9 +716,9 @@ def prediction_overlay(spark: SparkSession, base: str) -> DataFrame:
     return out
 
 
-def _last_prices_held_out(spark: SparkSession, base: str) -> DataFrame:
+def _last_prices_held_out(daily: DataFrame) -> DataFrame:
     """Priced rows of feeds long enough to judge, the last 30 of each as its test set."""
-    indexed = prepare.index_series(_clean(spark, base).select("feed_id", "date", "price"))
+    indexed = prepare.index_series(daily.select("feed_id", "date", "price"))
     priced = indexed.where(F.col("price").isNotNull())
     n = F.count("*").over(Window.partitionBy("feed_id"))
     return prepare.last_k_split(priced.withColumn("n_priced", n).where(F.col("n_priced") >= MIN_HOLDOUT_OBS), HOLDOUT)
@@ -721,12 +731,12 @@ def _same_rows_board(rows: DataFrame) -> DataFrame:
 
 def compare_models_same_rows(spark: SparkSession, base: str) -> DataFrame:
     """All four models judged on each feed's last 30 priced observations."""
-    return _same_rows_board(_last_prices_held_out(spark, base))
+    return _same_rows_board(_last_prices_held_out(_clean(spark, base)))
 
 
 def naive_baseline_skill(spark: SparkSession, base: str) -> DataFrame:
     """Each model's error against that of repeating the last known price; skill is above 0 where the model is better."""
-    rows = tables.materialize(_last_prices_held_out(spark, base), "last-prices-held-out")
+    rows = tables.materialize(_last_prices_held_out(_clean(spark, base)), "last-prices-held-out")
     last = rows.where("split = 'train'").groupBy("feed_id").agg(F.max_by("price", "date").alias("last_price"))
     error = F.col("price") - F.col("last_price")
     naive = rows.where("split = 'test'").join(last, "feed_id").groupBy("feed_id").agg(F.sqrt(F.avg(error * error)).alias("naive_rmse"))
@@ -735,6 +745,47 @@ def naive_baseline_skill(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def winner_forecasts(series: DataFrame, winners: DataFrame) -> DataFrame:
+    """Fit each feed's winning model to all its prices and forecast the next 30.
+
+    ``series`` has one price per feed and day, ``winners`` a feed's ``model``
+    and its ``rmse``.  A model is fitted for the feeds that it won only.
+    """
+
+    def won(model: str) -> DataFrame:
+        return indexed.join(winners.where(F.col("model") == model), "feed_id", "left_semi")
+
+    def with_next(rows: DataFrame) -> DataFrame:
+        """``rows`` as train rows, and 30 rows to predict, which repeat the last price."""
+        last = rows.groupBy("feed_id").agg(F.max("date").alias("date"), F.max("idx").alias("idx"), F.max_by("price", "date").alias("price"))
+        step = F.explode(F.sequence(F.lit(1), F.lit(HOLDOUT))).alias("step")
+        ahead = last.select("*", step).select(
+            "feed_id", F.date_add("date", F.col("step")).alias("date"), "price", (F.col("idx") + F.col("step")).alias("idx"), F.lit("test").alias("split")
+        )
+        return rows.select("feed_id", "date", "price", "idx", F.lit("train").alias("split")).unionByName(ahead)
+
+    indexed = prepare.index_series(series.select("feed_id", "date", "price"))
+    line, trees, vectors = (with_next(won(model)) for model in ("linear", "forest", "svr"))
+    predicted = [
+        linear.linear_predict(_test_priced(line), linear.linear_fit(line)),
+        forest.forest_predict(_test_priced(trees), _forests(trees)),
+        _svr_predictions(vectors),
+    ]
+    order = Window.partitionBy("feed_id").orderBy("idx")
+    steps = reduce(DataFrame.unionByName, predicted).select("feed_id", F.row_number().over(order).alias("step"), F.col("prediction").alias("forecast"))
+    ahead = steps.unionByName(arima.forecast_observed(arima.fit_observed(won("arima"))).drop("date"))
+    return winners.join(ahead, "feed_id").select("feed_id", "step", "model", "rmse", "forecast")
+
+
+def publish_price_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Merge new deliveries, let the models compete on each feed's last 30 prices, and store the winner's forecast of the next 30."""
+    merged = merge_into_history(spark, base)
+    board = _same_rows_board(tables.materialize(_last_prices_held_out(merged), "last-prices-held-out"))
+    best = F.min_by(F.struct("model", "rmse"), F.struct("rmse", "model")).alias("best")
+    winners = tables.materialize(board.where("rmse is not null").groupBy("feed_id").agg(best).select("feed_id", "best.*"), "winning-models")
+    return _stored(winner_forecasts(merged, winners), "price_forecasts")
+
+
 def daily_refresh(spark: SparkSession, base: str) -> DataFrame:
     """Merge deliveries into the price table, then rebuild the leaderboard on it."""
     merged = merge_into_history(spark, base)

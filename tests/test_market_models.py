@@ -132,6 +132,16 @@ def test_index_follows_relative_changes(spark):
     assert index(1) == index(7.5) == {("corn", d): v for d, v in corn.items()} | {("rye", 4): (0, 100.0)}
 
 
+def test_feeds_that_lead_their_index(spark):
+    """Feed 1 moves a day before nine others; feed 20 never moves."""
+    move = np.random.default_rng(6).normal(size=201) * 0.02
+    series = {1: np.exp(np.cumsum(move[1:]))} | {k: k * np.exp(np.cumsum(move[:-1])) for k in range(2, 11)} | {20: np.ones(200), 21: np.ones(2)}
+    feeds = spark.createDataFrame([(k, "rye" if k == 20 else "corn", "spot") for k in series], "feed_id long, commodity string, quote_type string")
+    found = price_index.leading_feeds(feeds, table(spark, series)).toPandas().set_index(["feed_id", "horizon"])
+    assert found.correlation[1, 1] > 0.95 and found.correlation[2, 1] < 0.5 and found.correlation.abs().max() <= 1
+    assert list(found.n[1]) == [198, 192, 169] and found.correlation[20].isna().all() and 21 not in found.index
+
+
 def test_seasonal_trend_equals_least_squares(spark):
     dates = pd.date_range("2019-03-01", periods=700)
     turn = 2 * np.pi * np.array([(d - pd.Timestamp("1970-01-01")).days for d in dates]) / 365.25
