@@ -3,9 +3,14 @@
 Windows slide over the lines of each text, each just long enough to hold
 ``min_words`` words, and from every window the line with the smallest hash is
 picked.  A repeated run holds a whole window, so the same line is picked in
-every copy: picked lines are guaranteed fingerprints.  Only lines picked in two
-places or more are looked at further.  From there the match is extended both
-ways over the windows around the fingerprint, and runs met before are deleted.
+every copy: picked lines are guaranteed fingerprints, and windows around a line
+picked in one place only are dropped.  What is left is compared by the hash of
+the whole window, not pair by pair, so that a line common to very many
+documents costs no more than its windows.  Windows overlap, which makes up the
+full length of a match; those met before are deleted.
+
+A match consists of whole lines.  A passage that begins or ends inside a line
+is only removed as far as it has ``min_words`` words in whole lines.
 """
 
 from __future__ import annotations

@@ -82,23 +82,27 @@ def measure(docs: DataFrame) -> DataFrame:
     return measured.select("doc_id", "host", "row", "w.n_words", "word_chars", "n_symbols", "l.n_dup_lines", "w.n_repeat_words", "l.lines")
 
 
-def apply_rules(docs: DataFrame, max_documents: int = 50, min_left: float = 0.25) -> DataFrame:
+def apply_rules(docs: DataFrame, max_share: float = 0.02, max_documents: int = 5, min_left: float = 0.75) -> DataFrame:
     """Judge every row of ``docs`` (``doc_id``, ``source`` as the host, ``text``).
 
-    A line that more than ``max_documents`` documents of one host contain is
-    removed; a document that keeps fewer than ``min_left`` of its words, or
-    fails a rule on its own text, gets ``kept`` false.  Repeated rows count as
+    A line that more than ``max_share`` of a host's documents contain, and more
+    than ``max_documents`` of them, is removed: the share means the same on
+    small and large hosts.  A document that keeps fewer than ``min_left`` of its
+    words, or fails a rule on its own text, gets ``kept`` false.  Repeated rows count as
     documents of their own, rows without a host form one host, null and empty
     texts have no words and fail, and an empty table gives no rows.
     """
     measured = materialize(measure(docs), "line-hashes")
     lines = measured.select("row", "host", F.explode("lines").alias("l")).groupBy("host", "l.line", "row")
     of_docs = lines.agg(F.sum("l.words").alias("words"))
+    sizes = measured.groupBy(F.col("host").alias("of")).agg(F.count("*").alias("n_host"))
     common = (
         measured.select("host", F.explode(F.array_distinct(F.transform("lines", lambda x: x["line"]))).alias("line"))
         .groupBy("host", "line")
         .count()
         .where(F.col("count") > max_documents)
+        .join(sizes, F.col("host").eqNullSafe(F.col("of")))
+        .where(F.col("count") > max_share * F.col("n_host"))
         .select(F.col("host").alias("at"), F.col("line").alias("common"))
     )
     removed = (

@@ -139,6 +139,26 @@ def test_line_dedup_keeps_one_copy_of_every_line(docs, rows):
     assert {x for r in found.values() if r.text for x in r.text.split("\n")} >= before - {""}
 
 
+def test_line_dedup_matches_a_search_of_all_runs(spark):
+    """Made-up texts of few different lines, so that runs repeat within and across documents."""
+    rng = np.random.default_rng(12)
+    lines = ["a", "b c", "", "d e f", "g", "h i j k l m n", " ", "o p"]
+    texts = ["\n".join(lines[k] for k in rng.integers(0, 8, rng.integers(1, 25))) for _ in range(60)]
+    found = by_id(line_dedup.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), min_words=6))
+    seen, removed = set(), 0
+    for doc, text in enumerate(texts):
+        own = text.split("\n")
+        gone = set()
+        for start in range(len(own)):
+            runs = {tuple(own[start:stop]): stop for stop in range(start + 1, len(own) + 1) if own[start].split() and own[stop - 1].split()}
+            long = {run: stop for run, stop in runs.items() if sum(len(x.split()) for x in run) >= 6}
+            gone.update(k for run, stop in long.items() if run in seen for k in range(start, stop))
+            seen.update(long)
+        removed += len(gone)
+        assert [x for x in found[doc].text.split("\n") if x.split()] == [x for k, x in enumerate(own) if x.split() and k not in gone]
+    assert removed > 100
+
+
 def test_quality_model_holds_on_unseen_documents(spark, data_dir, docs, empty):
     base = os.path.join(data_dir, "sf0.01")
     scored = quality_model.scored_documents(spark, base).join(spark.read.parquet(f"{base}/labels.parquet"), "doc_id").where("held_out").toPandas()
@@ -255,6 +275,25 @@ def test_lines_of_many_documents_of_a_host_deplete_them(spark):
     assert {r.doc_id for r in result.where("kept").collect()} == {9}
 
 
+def test_line_frequency_matches_plain_counts(spark):
+    """Made-up hosts of 4 to 200 documents, one without a name, whose lines repeat at different rates."""
+    rng = np.random.default_rng(3)
+    hosts = 200 * ["big"] + 40 * ["small"] + 4 * ["tiny"] + 30 * [None]
+    text = lambda i: "\n".join([*(f"Line {k}  of the host" for k in range(12) if rng.random() < k / 60), *(f"own{i} w{k} x{i} y{k} z{i * k}" for k in range(rng.integers(2, 8)))])
+    rows = [(i, text(i), host) for i, host in enumerate(hosts)]
+    plain = [[" ".join(x.lower().split()) for x in t.split("\n")] for _, t, _ in rows]
+    many = Counter((h, x) for h, own in zip(hosts, plain) for x in set(own))
+    limit = {h: max(5, 0.1 * n) for h, n in Counter(hosts).items()}
+    result = by_id(quality_rules.apply_rules(spark.createDataFrame(rows, "doc_id long, text string, source string"), max_share=0.1))
+    kept = []
+    for (doc, _, host), own in zip(rows, plain):
+        words = [len(x.split()) for x in own]
+        removed = sum(n for n, x in zip(words, own) if many[host, x] > limit[host])
+        kept.append(not result[doc].base_failed and sum(words) - removed >= 0.75 * sum(words))
+        assert (result[doc].n_removed_words, result[doc].kept) == (removed, kept[-1])
+    assert 10 < sum(kept) < len(rows) - 10
+
+
 def test_mix_meets_its_targets(spark, docs, rows, empty):
     many = spark.createDataFrame([(i, "w " * (1 + i % 9), ["a", "b", "c", "d", None][min(i % 11, 4)]) for i in range(6000)], "doc_id long, text string, source string")
     first, again = (mixing.mix_sources(x).toPandas() for x in (many, many.repartition(7)))
