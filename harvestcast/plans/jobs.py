@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from harvestcast.functions.parsing import clean_label, load_stamp, split_label
+from harvestcast.functions.parsing import clean_label, load_stamp, split_bucket, split_label
 from harvestcast.operators import arima, arima_orders, evaluate, forest, landing, linear, pooled, prepare, price_curve, price_index, series, svr
 from harvestcast.sources import csv_files, tables
 
@@ -440,6 +440,15 @@ def svr_eval(spark: SparkSession, base: str) -> DataFrame:
     return m.select("feed_id", F.col("n").alias("n_test"), "mae", "mse", "rmse")
 
 
+VALIDATE_BUCKET_FROM = 6000
+
+
+def svr_parameter_search(spark: SparkSession, base: str) -> DataFrame:
+    """Choose each feed's support-vector settings on a quarter of its train rows; show on test rows whether that helps."""
+    part = F.when(F.col("split") == "test", "test").when(split_bucket("feed_id", "date") >= VALIDATE_BUCKET_FROM, "valid").otherwise("fit")
+    return svr.search_settings(_prepared(spark, base).where("price is not null").withColumn("part", part))
+
+
 def landed_price_curve(spark: SparkSession, base: str) -> DataFrame:
     """One curve per feed through every delivered price, to spot deliveries that stand apart."""
     return price_curve.delivered_curves(_lines(spark, base))

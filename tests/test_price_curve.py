@@ -1,4 +1,4 @@
-"""The curve through all delivered prices, against a fit on every single line."""
+"""Support-vector curves: through all delivered prices, against a fit on every line, and with settings chosen by validation."""
 
 import datetime as dt
 
@@ -63,3 +63,28 @@ def test_every_delivered_price_shapes_the_curve(spark, lines):
 
 def test_no_lines_give_no_curves(spark):
     assert price_curve.delivered_curves(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_settings_are_chosen_without_test_rows(spark):
+    """Made-up prices: feed 1 swings too fast for the widest kernel, feed 2 is a slow curve, feeds 3 and 4 are too short."""
+    idx = np.arange(300)
+    part = np.array(["fit", "fit", "fit", "valid", "test"])[idx % 5]
+    noise = np.random.default_rng(7).normal(size=300) * 0.05
+    feeds = {1: np.sin(idx / 4) + noise, 2: np.cos(idx / 90) + 4 * noise}
+    rows = [pd.DataFrame({"feed_id": k, "idx": idx, "price": p, "part": part}) for k, p in feeds.items()]
+    rows += [rows[0].iloc[2:5].assign(feed_id=3), rows[0][part == "fit"].assign(feed_id=4), rows[0][part != "test"].assign(feed_id=5)]
+
+    def search(table):
+        table = spark.createDataFrame(table, "feed_id long, idx long, price double, part string")
+        return svr.search_settings(table).toPandas().set_index("feed_id").sort_index()
+
+    found = search(pd.concat(rows))
+    assert list(found.index) == [1, 2, 5] and found.loc[5, ["test_rmse", "project_rmse"]].isna().all()
+    assert found.gamma[1] == 100 and found.test_rmse[1] < 0.3 * found.project_rmse[1] and found.gamma[2] < 100
+    other = rows[0].assign(price=rows[0].price.where(rows[0].part != "test", 9.0))
+    assert (search(other).loc[1, ["gamma", "c", "valid_rmse"]] == found.loc[1, ["gamma", "c", "valid_rmse"]]).all()
+    known, asked = rows[0][part == "fit"], rows[0][part == "valid"]
+    x, y = known.idx.to_numpy(float), known.price.to_numpy()
+    fit = svr.fit_svr((x - x.mean()) / x.std(), (y - y.mean()) / y.std(), found.c[1], gamma=100.0)
+    error = fit((asked.idx.to_numpy() - x.mean()) / x.std()) * y.std() + y.mean() - asked.price
+    assert found.valid_rmse[1] == pytest.approx(np.sqrt((error**2).mean()), abs=0.005 * y.std())
