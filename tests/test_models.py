@@ -286,3 +286,12 @@ def test_bootstrap_sums_are_those_of_the_rows():
     bins, price, weights = rng.integers(0, 7, 50), rng.normal(size=50), rng.poisson(1.0, (3, 50))
     for power, sums in enumerate(forest.bootstrap_sums(bins, price, 7, weights)):
         assert np.allclose(sums, [[(w * price**power)[bins == b].sum() for b in range(7)] for w in weights])
+
+
+def test_svr_needs_few_passes_on_long_noisy_series(monkeypatch):
+    x = np.linspace(-1.7, 1.7, 2500)
+    y = np.random.default_rng(5).normal(size=2500).cumsum()
+    calls, solve = [], np.linalg.solve
+    monkeypatch.setattr(np.linalg, "solve", lambda a, b: (calls.append(len(a)), solve(a, b))[1])
+    svr.fit_svr(x, (y - y.mean()) / y.std())
+    assert len(calls) <= 50
