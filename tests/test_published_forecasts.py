@@ -21,7 +21,15 @@ def series():
     return pd.concat(rows)
 
 
-def test_each_winner_forecasts_from_all_prices(spark, series):
+@pytest.fixture(params=["10MB", "-1"])
+def broadcast_limit(spark, request):
+    """Joins of small tables, and joins as large tables need them."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", request.param)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_each_winner_forecasts_from_all_prices(spark, series, broadcast_limit):
     winners = spark.createDataFrame([(1, "linear", 0.5), (2, "forest", 0.6), (3, "svr", 0.7), (4, "arima", 0.8)], "feed_id long, model string, rmse double")
     prices = spark.createDataFrame(series, SCHEMA)
     found = jobs.winner_forecasts(prices, winners).toPandas().sort_values(["feed_id", "step"])
