@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -22,6 +22,7 @@ def test_metric_laws(spark, rows):
 
 @settings(max_examples=10, deadline=None)
 @given(st.lists(FLOATS, min_size=2, max_size=30))
+@example([0.0, 2.5977552148276543e-259])
 def test_standardising_round_trips(spark, prices):
     start = dt.date(2024, 1, 1)
     rows = [(7, start + dt.timedelta(days=i), p) for i, p in enumerate(prices)]
