@@ -122,6 +122,20 @@ def test_incremental_load_survives_a_stop(spark, data_dir):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_compaction_joins_small_files_whole(spark):
+    location = tables.fresh_path(spark, "small-files")
+    spark.range(0, 4000, numPartitions=8).select("id", F.spark_partition_id().alias("part")).write.parquet(location)
+    spark.sql("DROP TABLE IF EXISTS small_files")
+    spark.catalog.createTable("small_files", location, "parquet")
+    size = tables.table_files(spark, "small_files").agg(F.sum("file_size")).first()[0]
+    out = tables.compact_table(spark, "small_files", target_bytes=size // 3)
+    row = out.first()
+    assert row["rows_after"] == 4000 and 1 < row["files_after"] < row["files_before"] == 8
+    placed = spark.table("small_files").groupBy("part").agg(F.count_distinct("_metadata.file_path").alias("files"), F.count("*").alias("n"))
+    assert [tuple(r) for r in placed.select("files", "n").collect()] == [(1, 500)] * 8
+    spark.sql("DROP TABLE small_files")
+
+
 def test_incremental_load_takes_files_missing_from_the_manifest(spark, data_dir):
     base = os.path.join(data_dir, "odd")
     lines, files = jobs._lines(spark, base), jobs._files(spark, base).where("file_id % 3 != 0")
