@@ -31,6 +31,20 @@ from harvestcast.sources.tables import materialize, read_table
 MIN_WORDS = 50
 
 
+def smallest(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The smallest of ``values[first:last + 1]`` for each pair of ends.
+
+    Any stretch is covered by two of the longest power of two that fits, so
+    long stretches, as over many blank lines, cost no more than short ones.
+    """
+    out, size = values[first], 1
+    while len(first) and size <= np.max(last - first + 1):
+        fits = last - first + 1 >= size
+        out[fits] = np.minimum(values[first[fits]], values[last[fits] - size + 1])
+        values, size = np.minimum(values[:-size], values[size:]), 2 * size
+    return out
+
+
 def line_windows(texts: Texts, min_words: int) -> dict[str, np.ndarray]:
     """Shortest runs of lines with ``min_words`` words, from each line forwards and backwards.
 
@@ -60,13 +74,9 @@ def line_windows(texts: Texts, min_words: int) -> dict[str, np.ndarray]:
     s, e = pairs.T
     running = texts.running()
     line = mix(stretch(running, start, stop) + (stop - start).astype(np.uint64))
-    picked = line[s]
-    for k in range(1, int((e - s).max(initial=0)) + 1):
-        more = s + k <= e
-        picked[more] = np.minimum(picked[more], line[s[more] + k])
     return {
         "doc": doc[s], "first": s - first[s], "last": e - first[s],
-        "window": mix(stretch(running, start[s], stop[e]) + (stop[e] - start[s]).astype(np.uint64)), "picked": picked,
+        "window": mix(stretch(running, start[s], stop[e]) + (stop[e] - start[s]).astype(np.uint64)), "picked": smallest(line, s, e),
     }
 
 
@@ -122,7 +132,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     runs = (
         near.join(origin, "window").where(place > F.col("origin"))
         .groupBy("doc_id", "version")
-        .agg(F.array_distinct(F.collect_list(F.struct("first", "last"))).alias("runs"))
+        .agg(F.collect_set(F.struct("first", "last")).alias("runs"))
         .select(F.col("doc_id").alias("of_id"), F.col("version").alias("of_version"), "runs")
     )
 

@@ -159,6 +159,13 @@ def test_line_dedup_matches_a_search_of_all_runs(spark):
     assert removed > 100
 
 
+def test_smallest_value_of_stretches_of_any_length():
+    values = np.random.default_rng(5).integers(0, 1 << 60, 5000, dtype=np.uint64)
+    ends = np.sort(np.random.default_rng(6).integers(0, 5000, (300, 2)), axis=1)
+    first, last = np.vstack([ends, [[0, 4999], [7, 7], [4999, 4999]]]).T
+    assert line_dedup.smallest(values, first, last).tolist() == [values[a : b + 1].min() for a, b in zip(first, last, strict=True)]
+
+
 def test_quality_model_holds_on_unseen_documents(spark, data_dir, docs, empty):
     base = os.path.join(data_dir, "sf0.01")
     scored = quality_model.scored_documents(spark, base).join(spark.read.parquet(f"{base}/labels.parquet"), "doc_id").where("held_out").toPandas()
