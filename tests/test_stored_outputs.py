@@ -81,6 +81,16 @@ def test_price_files_keep_their_texts(spark, tmp_path):
     assert detail.table_name == "price_desk.loaded_prices" and detail.num_files == 1 and detail.size_in_bytes > 0
 
 
+def test_a_task_reads_many_small_price_files(spark, tmp_path):
+    for k in range(200):
+        (tmp_path / f"1-{k}.csv").write_text("date,value\n2024-01-01,1\n")
+    before = spark.conf.get(csv_files.OPEN_COST)
+    with csv_files.many_small_files(spark):
+        lines = csv_files.read_price_files(spark, str(tmp_path))
+        assert lines.rdd.getNumPartitions() <= 5 and lines.count() == 200
+    assert spark.conf.get(csv_files.OPEN_COST) == before
+
+
 def test_files_without_a_price_are_refused(spark, tmp_path):
     (tmp_path / "1-1.csv").write_text("day,amount\n1,2\n")
     with pytest.raises(ValueError, match="date and a value"):
