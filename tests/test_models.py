@@ -295,3 +295,21 @@ def test_svr_needs_few_passes_on_long_noisy_series(monkeypatch):
     monkeypatch.setattr(np.linalg, "solve", lambda a, b: (calls.append(len(a)), solve(a, b))[1])
     svr.fit_svr(x, (y - y.mean()) / y.std())
     assert len(calls) <= 50
+
+
+def test_calendar_fits_filter_many_series_in_the_passes_of_one(monkeypatch):
+    rng = np.random.default_rng(5)
+    changes = rng.normal(size=(12, 300))
+    changes[:, 1:] += 0.5 * changes[:, :-1]
+    levels = 50 + changes.cumsum(axis=1)
+    levels[:, 5::7] = levels[:, 6::7] = np.nan
+    series = [y[: 300 - i] for i, y in enumerate(levels)]
+    passes, whole = [], arima.kalman_lockstep
+    monkeypatch.setattr(arima, "kalman_lockstep", lambda *args: passes.append(1) or whole(*args))
+    alone = [arima.fit_levels([y], 30)[0] for y in series]
+    one_by_one = len(passes)
+    together = arima.fit_levels(series, 30)
+    assert len(passes) - one_by_one < one_by_one / 4
+    for (phi, ahead), (other_phi, other_ahead) in zip(alone, together):
+        assert np.allclose(phi, other_phi, atol=1e-5)
+        assert np.allclose(ahead, other_ahead, rtol=1e-5)
